@@ -371,3 +371,138 @@ def zone_flow_rank(spark: SparkSession, root: str) -> DataFrame:
     checkpoint_root(spark)
     t = _load(spark, root)
     return flows.zone_flow_rank(t.trips(years=TOLL_YEAR), t.zones)
+
+
+# Sampling, imputation, stores and the whole audit --------------------------
+
+
+def sample_rows(spark: SparkSession, root: str, p: float = 0.3, seed: int = 7) -> DataFrame:
+    """Repeatable Bernoulli sample of the yellow trip records."""
+    from tollgate.operators.sampling import bernoulli_sample
+
+    raw = _load(spark, root).yellow
+    cols = [
+        "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "trip_distance", "PULocationID",
+        "DOLocationID", "fare_amount", "total_amount", "congestion_surcharge", "source_file",
+    ]
+    return bernoulli_sample(raw, p, seed).select(*cols)
+
+
+def impute_month(spark: SparkSession, root: str) -> DataFrame:
+    """The imputed December 2025 rows of each fleet (not written)."""
+    from tollgate.operators import sampling
+    from tollgate.sources.tables import read_raw_trips, table_path
+
+    t = _load(spark, root)
+    out = None
+    for fleet in C.fleets:
+        raw = sampling.with_row_identity(read_raw_trips(spark, table_path(root, f"{fleet}_trips"), fleet))
+        rows = sampling.impute_month(raw, fleet, target_delivered=sampling.target_delivered(t.files, fleet))
+        out = rows if out is None else out.unionByName(rows)
+    return out.select(*sampling.IMPUTED_COLUMNS)
+
+
+def unify_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write one unified canonical table per fleet and filing year; return them read back.
+
+    Outputs are Parquet folders ``{fleet}/{year}`` under a fresh run folder,
+    replaced on rerun; their row counts go to ``row_counts`` beside them.
+    """
+    from tollgate.sources.schemas import CANONICAL_EIGHT
+    from pyspark.sql import types as T
+
+    out = fresh_dir(spark, "unify_files")
+    trips = _load(spark, root).trips().select("taxi_type", "source_year", *EIGHT)
+    (
+        trips.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("taxi_type", "source_year")
+        .parquet(f"{out}/unified")
+    )
+    schema = T.StructType(
+        [T.StructField("taxi_type", T.StringType()), T.StructField("source_year", T.IntegerType())]
+        + [T.StructField(n, t) for n, t in CANONICAL_EIGHT]
+    )
+    back = spark.read.schema(schema).parquet(f"{out}/unified")
+    counts = back.groupBy("taxi_type", "source_year").agg(F.count(F.lit(1)).alias("rows"))
+    write_csv(counts.orderBy("taxi_type", "source_year"), f"{out}/row_counts", single_file=True)
+    return back
+
+
+def canonical_trip_store(spark: SparkSession, root: str) -> DataFrame:
+    """Write every trip to a fresh canonical store and return the store's rows."""
+    from tollgate.plans import store
+
+    path = fresh_dir(spark, "canonical_trip_store")
+    store.write_store(_load(spark, root).trips(), path)
+    return store.read_store(spark, path)
+
+
+def audit_run(spark: SparkSession, root: str) -> DataFrame:
+    """The whole audit into a fresh output folder; returns the summary record."""
+    from tollgate.plans.audit import run_audit
+
+    return run_audit(spark, root, fresh_dir(spark, "audit_run"))
+
+
+# Streams ------------------------------------------------------------------
+
+
+def stream_ghost_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Flag 2025 trips as they stream in; return the appended audit log."""
+    from tollgate.streaming import jobs as sj
+
+    run = fresh_dir(spark, "stream_ghost_flags")
+    sj.append_ghost_flags(spark, root, f"{run}/log", f"{run}/checkpoint")
+    return spark.read.schema(AUDIT_LOG).parquet(f"{run}/log")
+
+
+def stream_hourly_zone_entries(spark: SparkSession, root: str) -> DataFrame:
+    from tollgate.streaming import jobs as sj
+
+    run = fresh_dir(spark, "stream_hourly_zone_entries")
+    t = _load(spark, root)
+    agg = sj.hourly_zone_entries(sj.canonical_streams(spark, root), _zone(t))
+    sj.maintain(agg, f"{run}/entries", f"{run}/checkpoint")
+    return spark.read.parquet(f"{run}/entries").select("window_start", "taxi_type", "entries", "after_toll")
+
+
+def stream_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    from tollgate.streaming import jobs as sj
+
+    run = fresh_dir(spark, "stream_daily_revenue")
+    t = _load(spark, root)
+    agg = sj.daily_zone_revenue(sj.canonical_streams(spark, root, years=TOLL_YEAR), _zone(t))
+    sj.maintain(agg, f"{run}/daily", f"{run}/checkpoint")
+    return spark.read.parquet(f"{run}/daily").select("date", "trips", "revenue")
+
+
+def stream_dedup_trips(spark: SparkSession, root: str) -> DataFrame:
+    from tollgate.streaming import jobs as sj
+
+    run = fresh_dir(spark, "stream_dedup_trips")
+    sj.append_distinct(spark, root, f"{run}/distinct", f"{run}/checkpoint")
+    return spark.read.parquet(f"{run}/distinct").select("source_year", "vendor_id", "taxi_type", *EIGHT)
+
+
+def stream_watermarked_daily_trips(spark: SparkSession, root: str) -> DataFrame:
+    from tollgate.streaming import jobs as sj
+
+    run = fresh_dir(spark, "stream_watermarked_daily_trips")
+    sj.append_final_days(spark, root, f"{run}/days", f"{run}/checkpoint")
+    return spark.read.parquet(f"{run}/days").select("date", "trips")
+
+
+def stream_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Late records per delivered file, in each table's delivery order."""
+    from tollgate.sources.schemas import TIME_PREFIX
+    from tollgate.streaming.lateness import lateness
+
+    t = _load(spark, root)
+    out = None
+    for fleet in C.fleets:
+        df = lateness(t.raw(fleet), f"{TIME_PREFIX[fleet]}_pickup_datetime").select(
+            F.lit(fleet).alias("taxi_type"), "source_file", "rows", "late_rows", "max_lateness_hours"
+        )
+        out = df if out is None else out.unionByName(df)
+    return out
