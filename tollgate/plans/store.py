@@ -41,3 +41,14 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
 def file_counts(store: DataFrame) -> DataFrame:
     """Rows per stored file, with its fleet and filing year."""
     return store.groupBy("source_file", "taxi_type", "source_year").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def load_files(trips: DataFrame, path: str) -> None:
+    """Merge newly delivered or re-delivered files into the store at ``path``.
+
+    Each file present in ``trips`` replaces its own partition whole, so a
+    re-delivered file never double-counts and files not in ``trips`` keep
+    their stored rows.  Running it again, or after a stop, gives the same
+    store.
+    """
+    write_store(trips, path)
