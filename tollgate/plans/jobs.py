@@ -506,3 +506,35 @@ def stream_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
         )
         out = df if out is None else out.unionByName(df)
     return out
+
+
+# Models -------------------------------------------------------------------
+
+
+def trip_duration_model(spark: SparkSession, root: str) -> DataFrame:
+    from tollgate.operators.models import duration_model
+
+    return duration_model(plausible_trips(spark, root), "2025-11-01 00:00:00", "2025-12-01 00:00:00")
+
+
+def daily_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    from tollgate.operators.models import demand_forecast
+
+    t = _load(spark, root)
+    trips = t.trips()
+    daily = trips.groupBy(F.to_date("pickup_time").alias("date")).agg(F.count(F.lit(1)).alias("trips")).filter(
+        F.col("date").between(F.to_date(F.lit("2023-12-01")), F.to_date(F.lit("2025-11-30")))
+    )
+    return demand_forecast(daily, weather_src.daily_rainfall(t.weather), "2025-11-01", "2025-12-01", "2025-10-25")
+
+
+def fare_anomaly_model(spark: SparkSession, root: str) -> DataFrame:
+    from tollgate.operators.models import fare_anomalies
+
+    return fare_anomalies(_load(spark, root).trips())
+
+
+def zone_demand_clusters(spark: SparkSession, root: str) -> DataFrame:
+    from tollgate.operators.models import demand_shapes
+
+    return demand_shapes(_load(spark, root).trips(years=COMPARED))
