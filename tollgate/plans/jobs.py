@@ -423,7 +423,7 @@ def unify_files(spark: SparkSession, root: str) -> DataFrame:
         [T.StructField("taxi_type", T.StringType()), T.StructField("source_year", T.IntegerType())]
         + [T.StructField(n, t) for n, t in CANONICAL_EIGHT]
     )
-    back = spark.read.schema(schema).parquet(f"{out}/unified")
+    back = spark.read.schema(schema).parquet(f"{out}/unified").select("taxi_type", "source_year", *EIGHT)
     counts = back.groupBy("taxi_type", "source_year").agg(F.count(F.lit(1)).alias("rows"))
     write_csv(counts.orderBy("taxi_type", "source_year"), f"{out}/row_counts", single_file=True)
     return back
