@@ -103,32 +103,34 @@ def zone_flow_rank(
     ranks = nodes.select("node", F.lit(1.0 / n).alias("score")).checkpoint()
     base = (1.0 - damping) / n
     everything = Window.partitionBy()
+
+    def step(cur: DataFrame) -> DataFrame:
+        # Score that leaves along edges; what does not (dangling zones) is
+        # spread evenly, so one pass over the edges gives both parts.
+        flow = cur.join(edges, cur.node == edges.src).groupBy(F.col("dst").alias("node")).agg(
+            F.sum(F.col("score") * F.col("p")).alias("inflow")
+        )
+        total = F.sum(F.col("inflow")).over(everything)
+        return (
+            nodes.join(flow, "node", "left")
+            .withColumn("inflow", F.coalesce(F.col("inflow"), F.lit(0.0)))
+            .select(
+                "node",
+                (F.lit(base) + F.lit(damping) * (F.col("inflow") + (F.lit(1.0) - total) / F.lit(float(n)))).alias(
+                    "score"
+                ),
+            )
+        )
+
     it = 0
     while it < max_iter:
-        cur = ranks
-        prev = cur
-        for _ in range(check_every):
-            # Score that leaves along edges; what does not (dangling zones) is
-            # spread evenly, so one pass over the edges gives both parts.
-            flow = cur.join(edges, cur.node == edges.src).groupBy(F.col("dst").alias("node")).agg(
-                F.sum(F.col("score") * F.col("p")).alias("inflow")
-            )
-            total = F.sum(F.col("inflow")).over(everything)
-            nxt = (
-                nodes.join(flow, "node", "left")
-                .withColumn("inflow", F.coalesce(F.col("inflow"), F.lit(0.0)))
-                .select(
-                    "node",
-                    (
-                        F.lit(base)
-                        + F.lit(damping) * (F.col("inflow") + (F.lit(1.0) - total) / F.lit(float(n)))
-                    ).alias("score"),
-                )
-            )
-            prev, cur = cur, nxt
+        prev = ranks
+        for _ in range(check_every - 1):
+            prev = step(prev)
             it += 1
         prev = prev.checkpoint()
-        cur = cur.checkpoint()
+        cur = step(prev).checkpoint()
+        it += 1
         # The last step of the block decides convergence.
         change = (
             prev.withColumnRenamed("score", "old")
