@@ -104,3 +104,33 @@ def test_audit_run_equals_summary_over_trips_and_imputed_rows(spark):
     assert first == summary.impact_summary(t.trips(years=[2024, 2025]), toll_zone(t.zones)).collect()
     assert run_audit(spark, root, out).collect() == first
     assert read_imputed(spark, out).count() == imputed
+
+
+def test_late_arrivals_carry_the_newest_pickup_across_batches(spark, tmp_out):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from tollgate.streaming.lateness import read_late_counts, track_late_arrivals
+
+    table = pq.read_table(f"{data_dir('odd')}/green_trips.parquet")
+    n = table.num_rows
+    cuts = [0, n // 3, 2 * n // 3, n]
+    folder = f"{tmp_out}/green"
+    os.makedirs(folder)
+    for k in range(3):
+        path = f"{folder}/part-{k}.parquet"
+        pq.write_table(table.slice(cuts[k], cuts[k + 1] - cuts[k]), path)
+        os.utime(path, (1_700_000_000 + k, 1_700_000_000 + k))
+    track_late_arrivals(spark, folder, "green", "lpep_pickup_datetime", f"{tmp_out}/out", f"{tmp_out}/ck",
+                        max_files_per_trigger=1)
+    assert len(os.listdir(f"{tmp_out}/out/counts")) >= 3
+    got = {r.source_file: (r.rows, r.late_rows) for r in read_late_counts(spark, f"{tmp_out}/out").collect()}
+    frame = table.select(["lpep_pickup_datetime", "source_file"]).to_pandas()
+    newest, want = None, {}
+    for t, f in zip(frame["lpep_pickup_datetime"], frame["source_file"]):
+        rows, late = want.get(f, (0, 0))
+        is_late = newest is not None and (newest - t).total_seconds() > 24 * 3600
+        want[f] = (rows + 1, late + int(is_late))
+        newest = t if newest is None or t > newest else newest
+    assert got == want

@@ -494,14 +494,18 @@ def stream_watermarked_daily_trips(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
-    """Late records per delivered file, in each table's delivery order."""
+    """Late records per delivered file, each table streamed in delivery order."""
     from tollgate.sources.schemas import TIME_PREFIX
-    from tollgate.streaming.lateness import lateness
+    from tollgate.sources.tables import table_path
+    from tollgate.streaming.lateness import read_late_counts, track_late_arrivals
 
-    t = _load(spark, root)
+    run = fresh_dir(spark, "stream_late_arrivals")
     out = None
     for fleet in C.fleets:
-        df = lateness(t.raw(fleet), f"{TIME_PREFIX[fleet]}_pickup_datetime").select(
+        path = table_path(root, f"{fleet}_trips")
+        pickup = f"{TIME_PREFIX[fleet]}_pickup_datetime"
+        track_late_arrivals(spark, path, fleet, pickup, f"{run}/{fleet}", f"{run}/{fleet}-checkpoint")
+        df = read_late_counts(spark, f"{run}/{fleet}").select(
             F.lit(fleet).alias("taxi_type"), "source_file", "rows", "late_rows", "max_lateness_hours"
         )
         out = df if out is None else out.unionByName(df)
