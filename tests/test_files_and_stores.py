@@ -91,3 +91,37 @@ def test_drifted_files_read_into_one_schema(spark, tmp_out):
     rows = sorted(read_drifted(spark, tmp_out).collect(), key=lambda r: r.congestion_surcharge)
     assert [(r.taxi_type, r.source_year, r.pickup_time, r.dropoff_time, r.pickup_loc, r.congestion_surcharge)
             for r in rows] == [("yellow", 2025, t1, t2, 4, 0.0), ("yellow", 2025, t1, t2, 4, 2.5)]
+
+
+def test_text_sink_writes_the_two_labelled_lines(spark):
+    from tollgate.operators import rain
+
+    root = data_dir("sf0.01")
+    report = rain.elasticity(jobs._days(spark, root)).collect()
+    lines = [r.value for r in jobs.sink_text(spark, root).collect()]
+    assert len(report) == 1
+    # Sums are combined in task order, so the last digit may differ between runs.
+    got = dict(line.split(": ") for line in lines)
+    assert set(got) == {"Correlation", "Slope"}
+    assert abs(float(got["Correlation"]) - report[0].correlation) < 1e-9
+    assert abs(float(got["Slope"]) - report[0].slope) < 1e-9 * max(1.0, abs(report[0].slope))
+
+
+def test_text_sink_writes_nothing_without_enough_days(spark):
+    from tollgate.operators import rain
+
+    days = jobs._days(spark, data_dir("odd")).orderBy("date").limit(5)
+    assert rain.elasticity(days).count() == 0
+    assert rain.elasticity_lines(rain.elasticity(days)).count() == 0
+
+
+def test_canonical_steps_skip_absent_columns(spark):
+    from tollgate.sources.tables import rename_canonical, with_default_surcharge
+
+    # Made-up record of an older file layout without a surcharge column.
+    raw = spark.createDataFrame(
+        [(2, 10.0, "2019/yellow/yellow_tripdata_2019-01.parquet")], "VendorID int, fare_amount double, source_file string"
+    )
+    out = with_default_surcharge(rename_canonical(raw, "yellow"))
+    assert out.columns == ["vendor_id", "fare", "source_file", "congestion_surcharge"]
+    assert out.collect()[0].congestion_surcharge == 0.0

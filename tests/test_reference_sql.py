@@ -6,12 +6,22 @@ import pytest
 
 from tests.conftest import data_dir
 from tests.helpers import duck, same_bag, spark_rows, sql_rows
-from tollgate.operators import economics, flows, ghost, impact, quality, rain, summary, velocity
+from tollgate.operators import economics, flows, ghost, impact, quality, rain, sampling, summary, velocity
 from tollgate.plans import jobs
 from tollgate.sources import files as file_src
+from tollgate.sources import tables
 from tollgate.sources import weather as weather_src
 
 CASES = {
+    "scan_parquet_by_name": (jobs.scan_parquet_by_name, tables.SCAN_PARQUET_BY_NAME_SQL),
+    "rename_columns": (jobs.rename_columns, tables.RENAME_COLUMNS_SQL),
+    "default_surcharge": (jobs.default_surcharge, tables.DEFAULT_SURCHARGE_SQL),
+    "cast_canonical": (jobs.cast_canonical, tables.CAST_CANONICAL_SQL),
+    "shift_timestamps": (jobs.shift_timestamps, sampling.SHIFT_TIMESTAMPS_SQL),
+    "zone_filter": (jobs.zone_filter, impact.ZONE_FILTER_SQL),
+    "period_filter": (jobs.period_filter, impact.PERIOD_FILTER_SQL),
+    "drop_incomplete": (jobs.drop_incomplete, rain.DROP_INCOMPLETE_SQL),
+    "ordered_series": (jobs.ordered_series, economics.ORDERED_SERIES_SQL),
     "trip_metrics": (jobs.trip_metrics, ghost.TRIP_METRICS_SQL),
     "ghost_classify": (jobs.ghost_classify, ghost.GHOST_CLASSIFY_SQL),
     "ghost_audit": (jobs.ghost_audit, ghost.GHOST_AUDIT_SQL),
@@ -78,3 +88,17 @@ def test_borough_flows_close_to_reference(spark):
     for k, (trips, fare) in want.items():
         assert got[k][0] == trips
         assert (fare is None and got[k][1] is None) or abs(got[k][1] - fare) < 1e-5
+
+
+def test_reference_columns_match_job_columns(spark):
+    """The new building-block jobs name their columns as the reference SQL does."""
+    root = data_dir("odd")
+    con = duck(root)
+    for name in ["rename_columns", "default_surcharge", "zone_filter", "period_filter", "ordered_series"]:
+        job, sql = CASES[name]
+        assert job(spark, root).columns == [d[0] for d in con.execute(sql).description], name
+
+
+def test_ordered_series_is_in_date_order(spark):
+    dates = [r.date for r in jobs.ordered_series(spark, data_dir("odd")).collect()]
+    assert dates == sorted(dates)

@@ -72,6 +72,23 @@ def fleet_month_volume(trips: DataFrame, config: AuditConfig = DEFAULT_CONFIG) -
     return agg.withColumn("pct_change", pct)
 
 
+def ordered_series(daily: DataFrame, monthly: DataFrame) -> DataFrame:
+    """The daily trip series beside its month's tip figures, in date order.
+
+    ``monthly`` holds at most one row per calendar month (twelve), so it is
+    broadcast; the final sort is a range-partitioned shuffle, never a gather.
+    """
+    m = monthly.select(
+        F.col("month").cast("int").alias("month"), "avg_surcharge", "avg_tip_pct"
+    )
+    d = daily.withColumn("month", F.month("date").cast("int"))
+    return (
+        d.join(F.broadcast(m), "month", "left")
+        .select("date", "trips", "month", "avg_surcharge", "avg_tip_pct")
+        .orderBy("date")
+    )
+
+
 _T25 = canonical_trips_sql("source_file LIKE '2025/%'")
 _T2425 = canonical_trips_sql("source_file LIKE '2024/%' OR source_file LIKE '2025/%'")
 _TIP = "CASE WHEN fare > 0 THEN (total_amount - fare) / fare ELSE 0.0 END"
@@ -100,3 +117,7 @@ FLEET_MONTH_VOLUME_SQL = f"""SELECT taxi_type, CAST(month(pickup_time) AS INTEGE
             ELSE (count(*) FILTER (WHERE source_year = 2025) - count(*) FILTER (WHERE source_year = 2024)) * 100.0
                  / count(*) FILTER (WHERE source_year = 2024) END AS pct_change
 FROM ({_T2425}) t GROUP BY ALL"""
+
+# Reference SQL: daily trips with their month's surcharge and tip means, by date.
+ORDERED_SERIES_SQL = f"""SELECT d.date, d.trips, CAST(month(d.date) AS INTEGER) AS month, m.avg_surcharge, m.avg_tip_pct
+FROM ({DAILY_TRIPS_SQL}) d LEFT JOIN ({MONTHLY_TIPS_SQL}) m ON month(d.date) = m.month ORDER BY d.date"""

@@ -198,6 +198,40 @@ def daily_zone_entries(trips: DataFrame, zone: ZoneSet, config: AuditConfig = DE
     )
 
 
+def zone_flags(trips: DataFrame, zone: ZoneSet) -> DataFrame:
+    """The three zone tests as boolean columns, never NULL.
+
+    ``touches_zone``: either end inside; ``enters_zone``: a known pickup
+    outside and the dropoff inside; ``ends_in_zone``: the dropoff inside.  A
+    filter on one of them is the corresponding zone filter of the audit.
+    """
+    t = tag_zone(trips, zone)
+    return t.withColumns(
+        {
+            "touches_zone": F.col("pu_in") | F.col("do_in"),
+            "enters_zone": F.col("enters"),
+            "ends_in_zone": F.col("do_in"),
+        }
+    ).drop("pu_in", "do_in", "enters")
+
+
+def period_flags(trips: DataFrame, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The three period tests as boolean columns (NULL when the time is NULL).
+
+    ``after_toll_start``: pickup on or after the toll start;
+    ``dropoff_in_quarter``: dropoff in the half-open first quarter of the
+    trip's filing year; ``pickup_month_in_quarter``: pickup month among the
+    quarter's months, whatever the year.
+    """
+    return trips.withColumns(
+        {
+            "after_toll_start": after_toll(config),
+            "dropoff_in_quarter": quarter_window(F.col("source_year"), F.col("dropoff_time"), config),
+            "pickup_month_in_quarter": F.month("pickup_time").isin(*config.quarter_months),
+        }
+    )
+
+
 def zone_trip_classes(trips: DataFrame, zone: ZoneSet, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     t = zone.tag(trips, pu_in="pickup_loc", do_in="dropoff_loc")
     cls = (
@@ -298,3 +332,20 @@ ZONE_TRIP_CLASSES_SQL = f"""SELECT source_year, taxi_type, CAST(month(pickup_tim
        count(*) AS trips,
        count(*) FILTER (WHERE pickup_time >= TIMESTAMP '2025-01-05 00:00:00') AS after_toll_trips
 FROM ({_ALL}) t GROUP BY ALL"""
+
+_FLAG_COLUMNS = "source_year, taxi_type, vendor_id, pickup_time, dropoff_time, pickup_loc, dropoff_loc"
+
+# Reference SQL: 2025 trips with the three zone tests.
+ZONE_FILTER_SQL = f"""SELECT {_FLAG_COLUMNS},
+       COALESCE(pickup_loc IN {_Z}, FALSE) OR COALESCE(dropoff_loc IN {_Z}, FALSE) AS touches_zone,
+       pickup_loc IS NOT NULL AND NOT COALESCE(pickup_loc IN {_Z}, FALSE) AND COALESCE(dropoff_loc IN {_Z}, FALSE) AS enters_zone,
+       COALESCE(dropoff_loc IN {_Z}, FALSE) AS ends_in_zone
+FROM ({_T25}) t"""
+
+# Reference SQL: 2024 and 2025 trips with the three period tests.
+PERIOD_FILTER_SQL = f"""SELECT {_FLAG_COLUMNS},
+       pickup_time >= TIMESTAMP '2025-01-05 00:00:00' AS after_toll_start,
+       dropoff_time >= make_timestamp(source_year, 1, 1, 0, 0, 0)
+           AND dropoff_time < make_timestamp(source_year, 4, 1, 0, 0, 0) AS dropoff_in_quarter,
+       month(pickup_time) IN (1, 2, 3) AS pickup_month_in_quarter
+FROM ({_T2425}) t"""

@@ -26,6 +26,16 @@ def trips_with_weather(daily: DataFrame, rain: DataFrame) -> DataFrame:
     return daily.join(known, "date", "inner").select("date", "trips", "precipitation")
 
 
+def complete_days(daily: DataFrame, rain: DataFrame) -> DataFrame:
+    """Every date of either side, then only the days with no missing value.
+
+    The outer join keeps a day missing on one side visible until ``dropna``
+    removes it; the optimizer turns the pair into an inner join.
+    """
+    joined = daily.join(rain, "date", "full")
+    return joined.select("date", "trips", "precipitation").dropna()
+
+
 def _fit(days: DataFrame) -> DataFrame:
     """One row of n, r, slope and intercept over the joined days."""
     x, y = F.col("precipitation").cast("double"), F.col("trips").cast("double")
@@ -130,6 +140,11 @@ JOIN ({WEATHER_FROM_JSON_SQL}) w ON d.date = w.date WHERE w.precipitation IS NOT
 # Reference SQL: daily 2025 trips beside that day's rainfall.
 TRIPS_WITH_WEATHER_SQL = _DAYS
 
+# Reference SQL: the days of either side that have trips and a rainfall reading.
+DROP_INCOMPLETE_SQL = f"""SELECT COALESCE(d.date, w.date) AS date, d.trips, w.precipitation
+FROM ({DAILY_TRIPS_SQL}) d FULL OUTER JOIN ({WEATHER_FROM_JSON_SQL}) w ON d.date = w.date
+WHERE COALESCE(d.date, w.date) IS NOT NULL AND d.trips IS NOT NULL AND w.precipitation IS NOT NULL"""
+
 _R = """CASE WHEN stddev_samp(precipitation) = 0 OR stddev_samp(trips) = 0 THEN NULL
             ELSE covar_samp(trips, precipitation) / (stddev_samp(trips) * stddev_samp(precipitation)) END"""
 

@@ -19,7 +19,7 @@ from tollgate.sources import files as file_src
 from tollgate.sources import weather as weather_src
 from tollgate.sources.results import read_csv
 from tollgate.sources.schemas import AUDIT_LOG, EIGHT
-from tollgate.sources.tables import TripTables
+from tollgate.sources.tables import TripTables, filed_in, rename_canonical, with_default_surcharge
 from tollgate.sources.zones import known_zones, toll_zone
 
 C = DEFAULT_CONFIG
@@ -49,6 +49,69 @@ def plausible_trips(spark: SparkSession, root: str) -> DataFrame:
     return velocity.plausible(trip_metrics(spark, root))
 
 
+# Steps of the canonical form ------------------------------------------------
+
+
+def scan_parquet_by_name(spark: SparkSession, root: str, fleet: str = "yellow", year: int = C.toll_year) -> DataFrame:
+    """One fleet's raw records filed under ``year``, every column matched by name.
+
+    The declared schema aligns files whose columns differ in order or
+    presence; the filing-year test reaches the scan as a pushed filter.
+    """
+    return filed_in(_load(spark, root).raw(fleet), [year])
+
+
+def _renamed(t: TripTables) -> DataFrame:
+    out = None
+    for fleet in C.fleets:
+        df = rename_canonical(t.raw(fleet), fleet)
+        df = df.select(F.lit(fleet).alias("taxi_type"), *df.columns)
+        out = df if out is None else out.unionByName(df, allowMissingColumns=True)
+    return out
+
+
+def rename_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Both fleets' raw records under canonical names, stacked by name.
+
+    Columns only one fleet has are NULL for the other fleet.
+    """
+    return _renamed(_load(spark, root))
+
+
+def default_surcharge(spark: SparkSession, root: str) -> DataFrame:
+    """The renamed records with a missing or NULL surcharge read as 0.0."""
+    return with_default_surcharge(_renamed(_load(spark, root)))
+
+
+def cast_canonical(spark: SparkSession, root: str) -> DataFrame:
+    """Every trip in the canonical schema (strict casts), with filing year and fleet."""
+    return _load(spark, root).trips().drop("is_imputed")
+
+
+def shift_timestamps(spark: SparkSession, root: str) -> DataFrame:
+    """Baseline-year trips moved onto the toll year's calendar by whole years."""
+    from tollgate.operators.sampling import shift_timestamps as shift
+
+    trips = _load(spark, root).trips(years=[C.baseline_year]).drop("is_imputed")
+    return shift(trips, C.toll_year - C.baseline_year)
+
+
+_FLAG_BASE = ["source_year", "taxi_type", "vendor_id", "pickup_time", "dropoff_time", "pickup_loc", "dropoff_loc"]
+
+
+def zone_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Toll-year trips with the touches / enters / ends-in zone tests."""
+    t = _load(spark, root)
+    flagged = impact.zone_flags(t.trips(years=TOLL_YEAR), _zone(t))
+    return flagged.select(*_FLAG_BASE, "touches_zone", "enters_zone", "ends_in_zone")
+
+
+def period_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Compared years' trips with the toll-start, quarter-window and quarter-month tests."""
+    flagged = impact.period_flags(_load(spark, root).trips(years=COMPARED))
+    return flagged.select(*_FLAG_BASE, "after_toll_start", "dropoff_in_quarter", "pickup_month_in_quarter")
+
+
 # Ghost audit ---------------------------------------------------------------
 
 
@@ -249,6 +312,12 @@ def monthly_tips(spark: SparkSession, root: str) -> DataFrame:
     return m
 
 
+def ordered_series(spark: SparkSession, root: str) -> DataFrame:
+    """The daily series with its month's surcharge and tip figures, in date order."""
+    trips = _trips_2025(spark, root)
+    return economics.ordered_series(economics.daily_trips(trips), economics.monthly_tips(trips))
+
+
 def surcharge_tip_corr(spark: SparkSession, root: str) -> DataFrame:
     return economics.surcharge_tip_corr(economics.monthly_tips(_trips_2025(spark, root)))
 
@@ -300,6 +369,27 @@ def elasticity_report(spark: SparkSession, root: str) -> DataFrame:
     return rep
 
 
+def drop_incomplete(spark: SparkSession, root: str) -> DataFrame:
+    """Days of the trip or rainfall series, keeping only those with both values."""
+    t = _load(spark, root)
+    return rain.complete_days(
+        economics.daily_trips(t.trips(years=TOLL_YEAR)), weather_src.daily_rainfall(t.weather)
+    )
+
+
+def sink_text(spark: SparkSession, root: str) -> DataFrame:
+    """Write the labelled correlation and slope lines; return the lines read back.
+
+    No file is written when too few complete days exist for a fit.
+    """
+    from tollgate.sinks.files import write_lines
+
+    lines = rain.elasticity_lines(rain.elasticity(_days(spark, root)))
+    out = fresh_dir(spark, "sink_text")
+    write_lines(lines, out)
+    return spark.read.schema("value string").text(out)
+
+
 def monthly_rain_and_trips(spark: SparkSession, root: str) -> DataFrame:
     t = _load(spark, root)
     return rain.monthly_rain_and_trips(

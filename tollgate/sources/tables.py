@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.functions.timefn import filing_year
+from tollgate.operators.oracle_sql import canonical_trips_sql
 from tollgate.sources import schemas as S
 
 
@@ -38,32 +39,70 @@ def filed_in(raw: DataFrame, years: Optional[Iterable[int]]) -> DataFrame:
     return raw.filter(cond)
 
 
+def canonical_names(fleet: str) -> dict[str, str]:
+    """Fleet-specific raw column names and the canonical names they map to."""
+    p = S.TIME_PREFIX[fleet]
+    return {
+        "VendorID": "vendor_id",
+        f"{p}_pickup_datetime": "pickup_time",
+        f"{p}_dropoff_datetime": "dropoff_time",
+        "PULocationID": "pickup_loc",
+        "DOLocationID": "dropoff_loc",
+        "fare_amount": "fare",
+    }
+
+
+def rename_canonical(raw: DataFrame, fleet: str) -> DataFrame:
+    """Rename the fleet-specific columns to canonical names, skipping absent ones.
+
+    Every other column is kept under its delivered name.
+    """
+    present = set(raw.columns)
+    return raw.withColumnsRenamed({a: b for a, b in canonical_names(fleet).items() if a in present})
+
+
+def with_default_surcharge(df: DataFrame) -> DataFrame:
+    """``congestion_surcharge`` as a double that is 0.0 when absent or NULL."""
+    if "congestion_surcharge" in set(df.columns):
+        value = F.coalesce(F.col("congestion_surcharge").cast("double"), F.lit(0.0))
+    else:
+        value = F.lit(0.0)
+    return df.withColumn("congestion_surcharge", value)
+
+
+def cast_canonical(df: DataFrame) -> DataFrame:
+    """Keep the canonical trip columns of a renamed frame, cast to their types.
+
+    Casts are strict under ANSI mode: a value that does not fit fails the job
+    instead of silently becoming NULL.
+    """
+    return df.select(
+        F.col("vendor_id").cast("bigint").alias("vendor_id"),
+        F.col("pickup_time").cast("timestamp_ntz").alias("pickup_time"),
+        F.col("dropoff_time").cast("timestamp_ntz").alias("dropoff_time"),
+        F.col("pickup_loc").cast("bigint").alias("pickup_loc"),
+        F.col("dropoff_loc").cast("bigint").alias("dropoff_loc"),
+        F.col("trip_distance").cast("double").alias("trip_distance"),
+        F.col("fare").cast("double").alias("fare"),
+        F.col("total_amount").cast("double").alias("total_amount"),
+        F.col("congestion_surcharge").cast("double").alias("congestion_surcharge"),
+        F.col("source_file"),
+    )
+
+
 def canonical(raw: DataFrame, fleet: str) -> DataFrame:
     """Raw rows of one fleet in the canonical trip schema.
 
-    Columns are taken by name; a missing surcharge column or a NULL surcharge
-    becomes 0.0, every other value is kept as delivered.
+    Columns are taken by name (``rename_canonical``); a missing surcharge
+    column or a NULL surcharge becomes 0.0 (``with_default_surcharge``);
+    every other value is kept as delivered, cast to its canonical type
+    (``cast_canonical``).  The filing year and fleet tag come first.
     """
-    p = S.TIME_PREFIX[fleet]
-    cols = set(raw.columns)
-    surcharge = (
-        F.coalesce(F.col("congestion_surcharge").cast("double"), F.lit(0.0))
-        if "congestion_surcharge" in cols
-        else F.lit(0.0)
-    )
-    return raw.select(
+    trips = cast_canonical(with_default_surcharge(rename_canonical(raw, fleet)))
+    return trips.select(
         filing_year(F.col("source_file")).alias("source_year"),
         F.lit(fleet).alias("taxi_type"),
-        F.col("VendorID").cast("bigint").alias("vendor_id"),
-        F.col(f"{p}_pickup_datetime").cast("timestamp_ntz").alias("pickup_time"),
-        F.col(f"{p}_dropoff_datetime").cast("timestamp_ntz").alias("dropoff_time"),
-        F.col("PULocationID").cast("bigint").alias("pickup_loc"),
-        F.col("DOLocationID").cast("bigint").alias("dropoff_loc"),
-        F.col("trip_distance").cast("double").alias("trip_distance"),
-        F.col("fare_amount").cast("double").alias("fare"),
-        F.col("total_amount").cast("double").alias("total_amount"),
-        surcharge.alias("congestion_surcharge"),
-        F.col("source_file"),
+        *trips.columns,
         F.lit(False).alias("is_imputed"),
     )
 
@@ -113,3 +152,28 @@ class TripTables:
                 extra = extra.filter(F.col("source_year").isin(years))
             out = out.unionByName(extra.select(*out.columns))
         return out
+
+
+# Reference SQL: yellow records filed under 2025, every raw column by name.
+SCAN_PARQUET_BY_NAME_SQL = "SELECT * FROM yellow_trips WHERE source_file LIKE '2025/%'"
+
+_RENAMED = {
+    "yellow": """'yellow' AS taxi_type, * RENAME (VendorID AS vendor_id, tpep_pickup_datetime AS pickup_time,
+       tpep_dropoff_datetime AS dropoff_time, PULocationID AS pickup_loc, DOLocationID AS dropoff_loc,
+       fare_amount AS fare)""",
+    "green": """'green' AS taxi_type, * RENAME (VendorID AS vendor_id, lpep_pickup_datetime AS pickup_time,
+       lpep_dropoff_datetime AS dropoff_time, PULocationID AS pickup_loc, DOLocationID AS dropoff_loc,
+       fare_amount AS fare)""",
+}
+
+# Reference SQL: both fleets' raw records under canonical names, stacked by name.
+RENAME_COLUMNS_SQL = (
+    f"SELECT {_RENAMED['yellow']} FROM yellow_trips\nUNION ALL BY NAME\nSELECT {_RENAMED['green']} FROM green_trips"
+)
+
+# Reference SQL: the renamed records with a NULL surcharge read as 0.0.
+DEFAULT_SURCHARGE_SQL = f"""SELECT * REPLACE (COALESCE(CAST(congestion_surcharge AS DOUBLE), 0.0) AS congestion_surcharge)
+FROM ({RENAME_COLUMNS_SQL}) r"""
+
+# Reference SQL: every trip in canonical form with its filing year and fleet.
+CAST_CANONICAL_SQL = canonical_trips_sql()
