@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tollgate.config import DEFAULT_CONFIG
 from tollgate.operators import economics, flows, ghost, impact, quality, rain, summary, velocity
 from tollgate.session import fresh_dir
-from tollgate.sinks.files import write_csv
+from tollgate.sinks.files import write_csv, write_csv_split
 from tollgate.sources import files as file_src
 from tollgate.sources import weather as weather_src
 from tollgate.sources.results import read_csv
@@ -265,12 +266,16 @@ def _population(spark: SparkSession, root: str) -> DataFrame:
 
 def velocity_grid(spark: SparkSession, root: str) -> DataFrame:
     """Write one velocity table per year as header CSV; return the grid."""
-    grid = velocity.velocity_grid(_population(spark, root))
+    grid = velocity.velocity_grid(_population(spark, root)).select(
+        F.col("year").cast("int"), "dow", "hour", "avg_speed"
+    )
     out = fresh_dir(spark, "velocity_grid")
-    for year in COMPARED:
-        one = grid.filter(F.col("year") == year).select("dow", "hour", "avg_speed").orderBy("dow", "hour")
-        write_csv(one, f"{out}/velocity_{year}", single_file=True)
-    return grid.select(F.col("year").cast("int"), "dow", "hour", "avg_speed")
+    write_csv_split(grid, "year", {y: f"{out}/velocity_{y}" for y in COMPARED}, ["dow", "hour"])
+    cells = T.StructType(
+        [T.StructField("dow", T.LongType()), T.StructField("hour", T.LongType()), T.StructField("avg_speed", T.DoubleType())]
+    )
+    parts = [read_csv(spark, f"{out}/velocity_{y}", cells).select(F.lit(y).alias("year"), "*") for y in COMPARED]
+    return parts[0].unionByName(parts[1])
 
 
 def velocity_pivot(spark: SparkSession, root: str, year: int = C.toll_year) -> DataFrame:

@@ -7,6 +7,7 @@ loses nothing; NULL is an empty field and an empty string is quoted.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 TS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -32,6 +33,23 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+def write_csv_split(df: DataFrame, column: str, paths: dict, order: list[str]) -> None:
+    """Write the rows of each ``column`` value to its own single-file CSV.
+
+    ``paths`` maps each value to its target folder; the written rows drop
+    ``column`` and are sorted by ``order``.  ``df`` must be a small result
+    (an aggregate): it is computed once, kept in memory for the writes and
+    then released, so the input behind it is scanned once.
+    """
+    small = df.cache()
+    try:
+        for value, path in paths.items():
+            one = small.filter(F.col(column) == value).drop(column).orderBy(*order)
+            write_csv(one, path, single_file=True)
+    finally:
+        small.unpersist()
+
+
 def write_json_record(df: DataFrame, path: str) -> None:
     """Write a one-row (or few-row) result as JSON lines in a single file."""
     df.coalesce(1).write.mode("overwrite").option("timestampNTZFormat", TS_FORMAT).json(path)
