@@ -161,3 +161,39 @@ def test_weather_latest_response_wins_even_when_null(spark):
     ]
     got = dict(daily_rainfall(spark.createDataFrame(rows, WEATHER_RESPONSES)).collect())
     assert got == {d1: None, d2: None}
+
+
+def test_payment_type_leakage_labels_and_unlisted_codes(spark):
+    zone = ZoneSet(spark.createDataFrame([(2,)], "zone_id bigint"), [2])
+    rows = [
+        (ts("10:00:00", "2025-02-01"), ts("10:20:00", "2025-02-01"), 2.0, 10.0, {"congestion_surcharge": 2.5}),
+        (ts("11:00:00", "2025-02-01"), ts("11:20:00", "2025-02-01"), 2.0, 10.0, {}),
+        (ts("12:00:00", "2025-02-01"), ts("12:20:00", "2025-02-01"), 2.0, 10.0, {}),
+        # Before the toll start: not counted.
+        (ts("12:00:00", "2025-01-02"), ts("12:20:00", "2025-01-02"), 2.0, 10.0, {}),
+    ]
+    t = trips(spark, rows)
+    payment = F.when(F.col("pickup_time") < F.lit(ts("10:30:00", "2025-02-01")), F.lit(2)).when(
+        F.col("pickup_time") < F.lit(ts("11:30:00", "2025-02-01")), F.lit(9)
+    )
+    t = t.withColumn("payment_type", payment.cast("bigint"))
+    got = {
+        r.payment_type: (r.payment_label, r.total_trips, r.compliant_trips, r.leakage_rate)
+        for r in impact.leakage_by_payment_type(t, zone).collect()
+    }
+    assert got == {2: ("Cash", 1, 1, 0.0), 9: (None, 1, 0, 1.0), None: (None, 1, 0, 1.0)}
+
+
+def test_vendor_month_flags_count_each_rule(spark):
+    rows = [
+        (ts("10:00:00"), ts("10:10:00"), 20.0, 50.0),
+        (ts("10:00:00"), ts("10:00:30"), 0.05, 25.0),
+        (ts("10:00:00"), ts("10:15:00"), 0.0, 8.0),
+        (ts("10:00:00"), ts("10:15:00"), 3.0, 15.0),
+        (ts("10:00:00"), ts("10:15:00"), 3.0, 15.0, {"vendor_id": None}),
+    ]
+    got = {r.vendor_id: r for r in ghost.vendor_month_flags(trips(spark, rows)).collect()}
+    v1 = got[1]
+    assert (v1.trips, v1.flagged, v1.impossible_physics, v1.teleporter, v1.stationary_ride) == (4, 3, 1, 1, 1)
+    assert v1.flagged_rate == 0.75 and v1.month == 3
+    assert (got[None].trips, got[None].flagged) == (1, 0)

@@ -30,6 +30,8 @@ CASES = {
     "ghost_rule_counts": (jobs.ghost_rule_counts, ghost.GHOST_RULE_COUNTS_SQL),
     "ghost_rate_by_vendor": (jobs.ghost_rate_by_vendor, ghost.GHOST_RATE_BY_VENDOR_SQL),
     "clean_trips": (jobs.clean_trips, ghost.CLEAN_TRIPS_SQL),
+    "ghost_trips_by_vendor_month": (jobs.ghost_trips_by_vendor_month, ghost.GHOST_TRIPS_BY_VENDOR_MONTH_SQL),
+    "surcharge_by_payment_type": (jobs.surcharge_by_payment_type, impact.LEAKAGE_BY_PAYMENT_TYPE_SQL),
     "zone_revenue": (jobs.zone_revenue, impact.ZONE_REVENUE_SQL),
     "leakage_by_origin": (jobs.leakage_by_origin, impact.LEAKAGE_BY_ORIGIN_SQL),
     "top_leakage": (jobs.top_leakage, impact.TOP_LEAKAGE_SQL),

@@ -120,6 +120,27 @@ def rule_counts(trips: DataFrame, config: AuditConfig = DEFAULT_CONFIG) -> DataF
     return grouped.withColumn("share", F.col("trips") / total)
 
 
+def vendor_month_flags(trips: DataFrame, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per fleet, vendor and pickup month: trips, flagged trips by rule and the flagged share.
+
+    A vendor whose meter drifts shows as a month where its share jumps while
+    the other vendors' does not.  One pass with conditional counts.
+    """
+    label = F.col("fraud_flag")
+    return (
+        classify(trips, config)
+        .groupBy("taxi_type", "vendor_id", F.month("pickup_time").cast("int").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.count_if(label != OK).alias("flagged"),
+            F.count_if(label == IMPOSSIBLE).alias("impossible_physics"),
+            F.count_if(label == TELEPORTER).alias("teleporter"),
+            F.count_if(label == STATIONARY).alias("stationary_ride"),
+        )
+        .withColumn("flagged_rate", F.col("flagged").cast("double") / F.col("trips").cast("double"))
+    )
+
+
 def rate_by_vendor(trips: DataFrame, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per vendor: trips, flagged trips and the flagged share."""
     return (
@@ -169,3 +190,12 @@ FROM (SELECT taxi_type, CAST(month(pickup_time) AS INTEGER) AS month, fraud_flag
 GHOST_RATE_BY_VENDOR_SQL = f"""SELECT vendor_id, count(*) AS trips, count(*) FILTER (WHERE fraud_flag <> 'OK') AS flagged,
        count(*) FILTER (WHERE fraud_flag <> 'OK') / count(*) AS rate
 FROM ({GHOST_CLASSIFY_SQL}) c GROUP BY vendor_id ORDER BY rate DESC, vendor_id ASC NULLS LAST"""
+
+# Reference SQL: flagged trips per fleet, vendor and pickup month of 2025 filings.
+GHOST_TRIPS_BY_VENDOR_MONTH_SQL = f"""SELECT taxi_type, vendor_id, CAST(month(pickup_time) AS INTEGER) AS month, count(*) AS trips,
+       count(*) FILTER (WHERE fraud_flag <> 'OK') AS flagged,
+       count(*) FILTER (WHERE fraud_flag = 'Impossible Physics') AS impossible_physics,
+       count(*) FILTER (WHERE fraud_flag = 'Teleporter') AS teleporter,
+       count(*) FILTER (WHERE fraud_flag = 'Stationary Ride') AS stationary_ride,
+       CAST(count(*) FILTER (WHERE fraud_flag <> 'OK') AS DOUBLE) / count(*) AS flagged_rate
+FROM ({GHOST_CLASSIFY_SQL}) c GROUP BY ALL"""

@@ -60,6 +60,44 @@ def leakage_by_origin(trips: DataFrame, zone: ZoneSet, config: AuditConfig = DEF
     )
 
 
+# Payment type codes of the trip records, as the public data dictionary names them.
+PAYMENT_LABELS = {
+    0: "Flex Fare trip",
+    1: "Credit card",
+    2: "Cash",
+    3: "No charge",
+    4: "Dispute",
+    5: "Unknown",
+    6: "Voided trip",
+}
+
+
+def leakage_by_payment_type(trips: DataFrame, zone: ZoneSet, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Surcharge compliance of zone-entering trips per fleet and payment type.
+
+    ``trips`` must carry the raw ``payment_type``.  Cash trips are settled
+    without the meter's card flow, so a surcharge left off shows here first.
+    Every payment type is reported, however few its trips; an unlisted code
+    has a NULL label.
+    """
+    t = entering_after_toll(trips, zone, config)
+    agg = t.groupBy("taxi_type", "payment_type").agg(
+        F.count(F.lit(1)).alias("total_trips"),
+        F.count_if(F.col("congestion_surcharge") > 0).alias("compliant_trips"),
+        F.avg("congestion_surcharge").alias("avg_surcharge"),
+    )
+    labels = F.create_map(*[x for k, v in PAYMENT_LABELS.items() for x in (F.lit(k), F.lit(v))])
+    return agg.select(
+        "taxi_type",
+        "payment_type",
+        labels[F.col("payment_type")].alias("payment_label"),
+        "total_trips",
+        "compliant_trips",
+        "avg_surcharge",
+        (F.lit(1.0) - ratio(F.col("compliant_trips"), F.col("total_trips"))).alias("leakage_rate"),
+    )
+
+
 def top_leakage(leakage: DataFrame, config: AuditConfig = DEFAULT_CONFIG, k: int | None = None) -> DataFrame:
     k = config.leakage_top_k if k is None else k
     return ranked(leakage, k, F.col("leakage_rate").desc(), F.col("pickup_loc").asc()).select(
@@ -349,3 +387,17 @@ PERIOD_FILTER_SQL = f"""SELECT {_FLAG_COLUMNS},
            AND dropoff_time < make_timestamp(source_year, 4, 1, 0, 0, 0) AS dropoff_in_quarter,
        month(pickup_time) IN (1, 2, 3) AS pickup_month_in_quarter
 FROM ({_T2425}) t"""
+
+_T25_PAY = canonical_trips_sql("source_file LIKE '2025/%'", keep=("payment_type",))
+
+# Reference SQL: compliance of zone-entering trips per fleet and payment type.
+LEAKAGE_BY_PAYMENT_TYPE_SQL = f"""SELECT taxi_type, payment_type,
+       CASE payment_type WHEN 0 THEN 'Flex Fare trip' WHEN 1 THEN 'Credit card' WHEN 2 THEN 'Cash'
+            WHEN 3 THEN 'No charge' WHEN 4 THEN 'Dispute' WHEN 5 THEN 'Unknown' WHEN 6 THEN 'Voided trip' END AS payment_label,
+       count(*) AS total_trips, count(*) FILTER (WHERE congestion_surcharge > 0) AS compliant_trips,
+       avg(congestion_surcharge) AS avg_surcharge,
+       1.0 - CAST(count(*) FILTER (WHERE congestion_surcharge > 0) AS DOUBLE) / count(*) AS leakage_rate
+FROM ({_T25_PAY}) t
+WHERE pickup_time >= TIMESTAMP '2025-01-05 00:00:00' AND pickup_loc IS NOT NULL
+  AND pickup_loc NOT IN {_Z} AND dropoff_loc IN {_Z}
+GROUP BY ALL"""

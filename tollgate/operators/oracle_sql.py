@@ -9,8 +9,12 @@ rows the same way the Spark readers do.
 from __future__ import annotations
 
 
-def canonical_trips_sql(where: str = "TRUE") -> str:
-    """Both fleets in canonical form; ``where`` filters the raw rows."""
+def canonical_trips_sql(where: str = "TRUE", keep: tuple[str, ...] = ()) -> str:
+    """Both fleets in canonical form; ``where`` filters the raw rows.
+
+    Raw columns named in ``keep`` follow ``source_file``.
+    """
+    extra = "".join(f", {c}" for c in keep)
     parts = []
     for fleet, p in (("yellow", "tpep"), ("green", "lpep")):
         parts.append(
@@ -25,7 +29,7 @@ def canonical_trips_sql(where: str = "TRUE") -> str:
        CAST(fare_amount AS DOUBLE) AS fare,
        CAST(total_amount AS DOUBLE) AS total_amount,
        COALESCE(CAST(congestion_surcharge AS DOUBLE), 0.0) AS congestion_surcharge,
-       source_file
+       source_file{extra}
 FROM {fleet}_trips WHERE {where}"""
         )
     return "\nUNION ALL\n".join(parts)

@@ -147,6 +147,10 @@ def ghost_rate_by_vendor(spark: SparkSession, root: str) -> DataFrame:
     return ghost.rate_by_vendor(_trips_2025(spark, root))
 
 
+def ghost_trips_by_vendor_month(spark: SparkSession, root: str) -> DataFrame:
+    return ghost.vendor_month_flags(_trips_2025(spark, root))
+
+
 def clean_trips(spark: SparkSession, root: str) -> DataFrame:
     """Write the cleaned 2025 trips as Parquet and return them as read back."""
     out = fresh_dir(spark, "clean_trips")
@@ -171,6 +175,11 @@ def leakage_by_origin(spark: SparkSession, root: str) -> DataFrame:
     return impact.leakage_by_origin(t.trips(years=TOLL_YEAR), _zone(t))
 
 
+def surcharge_by_payment_type(spark: SparkSession, root: str) -> DataFrame:
+    t = _load(spark, root)
+    return impact.leakage_by_payment_type(t.trips(years=TOLL_YEAR, keep=["payment_type"]), _zone(t))
+
+
 def top_leakage(spark: SparkSession, root: str) -> DataFrame:
     """Write the leakage table as header CSV and return it as read back."""
     from pyspark.sql import types as T

@@ -70,11 +70,12 @@ def with_default_surcharge(df: DataFrame) -> DataFrame:
     return df.withColumn("congestion_surcharge", value)
 
 
-def cast_canonical(df: DataFrame) -> DataFrame:
+def cast_canonical(df: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """Keep the canonical trip columns of a renamed frame, cast to their types.
 
     Casts are strict under ANSI mode: a value that does not fit fails the job
-    instead of silently becoming NULL.
+    instead of silently becoming NULL.  Raw columns named in ``keep`` follow
+    unchanged.
     """
     return df.select(
         F.col("vendor_id").cast("bigint").alias("vendor_id"),
@@ -87,18 +88,20 @@ def cast_canonical(df: DataFrame) -> DataFrame:
         F.col("total_amount").cast("double").alias("total_amount"),
         F.col("congestion_surcharge").cast("double").alias("congestion_surcharge"),
         F.col("source_file"),
+        *[F.col(c) for c in keep],
     )
 
 
-def canonical(raw: DataFrame, fleet: str) -> DataFrame:
+def canonical(raw: DataFrame, fleet: str, keep: Iterable[str] = ()) -> DataFrame:
     """Raw rows of one fleet in the canonical trip schema.
 
     Columns are taken by name (``rename_canonical``); a missing surcharge
     column or a NULL surcharge becomes 0.0 (``with_default_surcharge``);
     every other value is kept as delivered, cast to its canonical type
-    (``cast_canonical``).  The filing year and fleet tag come first.
+    (``cast_canonical``).  The filing year and fleet tag come first; raw
+    columns named in ``keep`` come after ``source_file``.
     """
-    trips = cast_canonical(with_default_surcharge(rename_canonical(raw, fleet)))
+    trips = cast_canonical(with_default_surcharge(rename_canonical(raw, fleet)), keep)
     return trips.select(
         filing_year(F.col("source_file")).alias("source_year"),
         F.lit(fleet).alias("taxi_type"),
@@ -138,19 +141,26 @@ class TripTables:
         self,
         years: Optional[Iterable[int]] = None,
         fleets: Iterable[str] = ("yellow", "green"),
+        keep: Iterable[str] = (),
     ) -> DataFrame:
-        """Canonical trips of the given fleets filed in ``years`` (None = all)."""
+        """Canonical trips of the given fleets filed in ``years`` (None = all).
+
+        ``keep`` names raw columns both fleets have, carried along unchanged;
+        added rows that lack one (an imputed month) hold NULL there.
+        """
         years = None if years is None else sorted(set(years))
-        fleets = list(fleets)
+        fleets, keep = list(fleets), list(keep)
         out: Optional[DataFrame] = None
         for fleet in fleets:
-            df = canonical(filed_in(self.raw(fleet), years), fleet)
+            df = canonical(filed_in(self.raw(fleet), years), fleet, keep)
             out = df if out is None else out.unionByName(df)
         if self.extra is not None:
             extra = self.extra.filter(F.col("taxi_type").isin(fleets))
             if years is not None:
                 extra = extra.filter(F.col("source_year").isin(years))
-            out = out.unionByName(extra.select(*out.columns))
+            types = dict((f.name, f.dataType) for f in out.schema.fields)
+            cols = [F.col(c) if c in extra.columns else F.lit(None).cast(types[c]).alias(c) for c in out.columns]
+            out = out.unionByName(extra.select(*cols))
         return out
 
 
