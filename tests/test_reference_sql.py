@@ -67,6 +67,7 @@ CASES = {
     "misfiled_trips": (jobs.misfiled_trips, quality.MISFILED_TRIPS_SQL),
     "validate_trips": (jobs.validate_trips, quality.VALIDATE_TRIPS_SQL),
     "od_flows": (jobs.od_flows, flows.OD_FLOWS_SQL),
+    "borough_flows": (jobs.borough_flows, flows.BOROUGH_FLOWS_SQL),
     "heavy_hitter_routes": (jobs.heavy_hitter_routes, flows.HEAVY_HITTER_ROUTES_SQL),
     "stream_ghost_flags": (jobs.stream_ghost_flags, ghost.GHOST_AUDIT_SQL),
 }
@@ -81,10 +82,19 @@ def test_matches_reference_sql(spark, scale, name):
     assert ok, msg
 
 
-def test_borough_flows_close_to_reference(spark):
-    """Mean fares are combined from partial sums, so compare with a tolerance."""
+def test_borough_flows_without_broadcast_close_to_reference(spark):
+    """A lookup over the size bound is joined to zone pairs instead of broadcast.
+
+    Mean fares are then combined from partial sums, so compare with a tolerance.
+    """
+    from dataclasses import replace
+
+    from tollgate.config import DEFAULT_CONFIG
+
     root = data_dir("odd")
-    got = {r[:4]: r[4:] for r in spark_rows(jobs.borough_flows(spark, root))}
+    t = jobs._load(spark, root)
+    small_bound = replace(DEFAULT_CONFIG, max_literal_lookup_rows=10)
+    got = {r[:4]: r[4:] for r in spark_rows(flows.borough_flows(t.trips(), t.zones, small_bound))}
     want = {r[:4]: r[4:] for r in sql_rows(duck(root), flows.BOROUGH_FLOWS_SQL)}
     assert got.keys() == want.keys()
     for k, (trips, fare) in want.items():
