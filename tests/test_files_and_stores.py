@@ -125,3 +125,20 @@ def test_canonical_steps_skip_absent_columns(spark):
     out = with_default_surcharge(rename_canonical(raw, "yellow"))
     assert out.columns == ["vendor_id", "fare", "source_file", "congestion_surcharge"]
     assert out.collect()[0].congestion_surcharge == 0.0
+
+
+def test_scale_settings_leave_launch_settings_alone(spark):
+    from tollgate.session import SCALE_SETTINGS, apply_scale_settings
+
+    before = {k: spark.conf.get(k, None) for k in SCALE_SETTINGS}
+    try:
+        applied = apply_scale_settings(spark)
+        assert "spark.sql.shuffle.partitions" not in applied
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") in ("256m", str(256 * 1024 * 1024))
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)

@@ -29,3 +29,39 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared work folder, for one run's outputs."""
     return f"{checkpoint_root(spark)}/tollgate/{label}/{uuid.uuid4().hex}"
+
+
+# Session settings for large inputs (hundreds of terabytes on a large cluster).
+# Scans: 256 MiB splits keep a task's decoded batch well inside executor memory
+# while keeping the task count near input / 256 MiB.  Shuffles: the audit's
+# aggregations are partial + final and its joins meet bounded lookups, so most
+# exchanges carry small partial results; adaptive execution coalesces those
+# into few partitions, and splits a skewed partition of a shuffled join.
+SCALE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
+def apply_scale_settings(spark: SparkSession) -> dict[str, str]:
+    """Set each of ``SCALE_SETTINGS`` the application was not launched with.
+
+    Settings given at launch (``--conf`` or the builder) win.  Returns what
+    was set.
+    """
+    launched = spark.sparkContext.getConf()
+    applied = {}
+    for key, value in SCALE_SETTINGS.items():
+        if not launched.contains(key):
+            spark.conf.set(key, value)
+            applied[key] = value
+    return applied
