@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Optional
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,16 +14,22 @@ from tollgate.operators.impact import QUARTER_VOLUME_CHANGE_SQL, ZONE_REVENUE_SQ
 from tollgate.sources.zones import ZoneSet
 
 
-def impact_summary(trips: DataFrame, zone: ZoneSet, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
+def impact_summary(
+    trips: DataFrame, zone: ZoneSet, config: AuditConfig = DEFAULT_CONFIG, log: Optional[DataFrame] = None
+) -> DataFrame:
     """Revenue, first-quarter volumes and change, ghost count and top vendors.
 
     Ghost count and top vendors come from one per-vendor aggregation, which
-    Spark computes once and reuses for both.  Every part is a one-row frame,
-    so the final cross joins only combine single rows.
+    Spark computes once and reuses for both.  ``log`` is the toll year's
+    ghost audit log when it has already been written (only flagged trips, a
+    small fraction); without it the log is derived from ``trips``.  Every
+    part is a one-row frame, so the final cross joins only combine single
+    rows.
     """
     revenue = impact.zone_revenue(trips, zone, config)
     change = impact.quarter_volume_change(impact.quarter_zone_volume(trips, zone, config), config)
-    log = ghost.audit_log(trips.filter(F.col("source_year") == config.toll_year), config)
+    if log is None:
+        log = ghost.audit_log(trips.filter(F.col("source_year") == config.toll_year), config)
     per_vendor = ghost.vendor_counts(log)
     count = per_vendor.agg(F.coalesce(F.sum("ghost_count"), F.lit(0)).cast("bigint").alias("ghost_count"))
     top = ghost.ranked(

@@ -140,6 +140,9 @@ AUDIT_LOG = T.StructType(
     ]
 )
 
+# Daily trip series as written by the audit.
+DAILY_TRIPS = T.StructType([T.StructField("date", T.DateType()), T.StructField("trips", T.LongType())])
+
 SUMMARY = T.StructType(
     [
         T.StructField("revenue_2025", T.DoubleType()),
