@@ -22,6 +22,8 @@ CASES = {
     "period_filter": (jobs.period_filter, impact.PERIOD_FILTER_SQL),
     "drop_incomplete": (jobs.drop_incomplete, rain.DROP_INCOMPLETE_SQL),
     "ordered_series": (jobs.ordered_series, economics.ORDERED_SERIES_SQL),
+    "unify_fleets": (jobs.unify_fleets, tables.UNIFY_FLEETS_SQL),
+    "plausible_trips": (jobs.plausible_trips, velocity.PLAUSIBLE_TRIPS_SQL),
     "trip_metrics": (jobs.trip_metrics, ghost.TRIP_METRICS_SQL),
     "ghost_classify": (jobs.ghost_classify, ghost.GHOST_CLASSIFY_SQL),
     "ghost_audit": (jobs.ghost_audit, ghost.GHOST_AUDIT_SQL),

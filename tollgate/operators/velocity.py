@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tollgate.config import DEFAULT_CONFIG, AuditConfig
 from tollgate.functions.timefn import weekday0
-from tollgate.operators.ghost import with_metrics
+from tollgate.operators.ghost import TRIP_METRICS_SQL, with_metrics
 from tollgate.operators.oracle_sql import METRICS_SQL, TOLL_ZONE_SQL, canonical_trips_sql
 from tollgate.sources.zones import ZoneSet
 
@@ -165,3 +165,7 @@ VELOCITY_PIVOT_SQL = f"""SELECT CAST(year AS INTEGER) AS year, dow,
        ['Sun', 'Mon', 'Tue', 'Wed', 'Thu', 'Fri', 'Sat'][dow + 1] AS day,
        {", ".join(f"max(avg_speed) FILTER (WHERE hour = {h}) AS h{h}" for h in range(24))}
 FROM ({VELOCITY_GRID_SQL}) g WHERE year = 2025 GROUP BY year, dow"""
+
+# Reference SQL: every trip with metrics that passes the three plausibility limits.
+PLAUSIBLE_TRIPS_SQL = f"""SELECT * FROM ({TRIP_METRICS_SQL}) m
+WHERE duration_min > 1 AND trip_distance > 0.1 AND trip_distance * 60 / duration_min < 100"""

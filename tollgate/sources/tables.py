@@ -187,3 +187,8 @@ FROM ({RENAME_COLUMNS_SQL}) r"""
 
 # Reference SQL: every trip in canonical form with its filing year and fleet.
 CAST_CANONICAL_SQL = canonical_trips_sql()
+
+# Reference SQL: both fleets' 2025 filings in canonical form, tagged by fleet.
+UNIFY_FLEETS_SQL = f"""SELECT vendor_id, taxi_type, pickup_time, dropoff_time, pickup_loc, dropoff_loc,
+       trip_distance, fare, total_amount, congestion_surcharge
+FROM ({canonical_trips_sql("source_file LIKE '2025/%'")}) t"""
