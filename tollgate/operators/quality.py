@@ -14,8 +14,10 @@ def duplicate_report(raw: DataFrame, fleet: str) -> DataFrame:
     """Per delivered file: rows, distinct rows, repeated rows and the largest copy count.
 
     Rows are grouped by every raw column (NULL equal to NULL, floating values
-    compared by value).  The first aggregation is keyed by the whole row, so
-    no key is hot; the second is keyed by file and absorbed map-side.
+    compared by value).  The first aggregation is keyed by the whole row:
+    copies of one row, however many, are counted map-side, so each task sends
+    at most one partial count per distinct row to the shuffle.  The second is
+    keyed by file and is likewise absorbed map-side.
     """
     copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
     per = copies.groupBy("source_file").agg(
