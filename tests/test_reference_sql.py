@@ -46,6 +46,7 @@ CASES = {
     "monthly_zone_revenue": (jobs.monthly_zone_revenue, impact.MONTHLY_ZONE_REVENUE_SQL),
     "daily_zone_entries": (jobs.daily_zone_entries, impact.DAILY_ZONE_ENTRIES_SQL),
     "zone_trip_classes": (jobs.zone_trip_classes, impact.ZONE_TRIP_CLASSES_SQL),
+    "zone_entry_hours": (jobs.zone_entry_hours, impact.ZONE_ENTRY_HOURS_SQL),
     "impact_summary": (jobs.impact_summary, summary.IMPACT_SUMMARY_SQL),
     "velocity_grid": (jobs.velocity_grid, velocity.VELOCITY_GRID_SQL),
     "velocity_pivot": (jobs.velocity_pivot, velocity.VELOCITY_PIVOT_SQL),

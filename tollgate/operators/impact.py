@@ -8,7 +8,7 @@ inside the zone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollgate.config import DEFAULT_CONFIG, AuditConfig
@@ -270,6 +270,26 @@ def period_flags(trips: DataFrame, config: AuditConfig = DEFAULT_CONFIG) -> Data
     )
 
 
+def zone_entry_hours(trips: DataFrame, zone: ZoneSet, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Zone-entering trips per compared year, day type and pickup hour.
+
+    ``share`` is the hour's part of its year's entering trips, so the two
+    years' profiles can be laid over each other to see whether entries moved
+    to other hours once the toll began.  The share's window runs over the
+    aggregated rows (at most 2 x 24 per year plus unknown times), never over
+    trips.
+    """
+    years = (config.baseline_year, config.toll_year)
+    t = tag_zone(trips.filter(F.col("source_year").isin(*years)), zone).filter(F.col("enters"))
+    dow = F.dayofweek("pickup_time")
+    day_type = F.when(dow.isin(1, 7), F.lit("weekend")).when(dow.isNotNull(), F.lit("weekday"))
+    agg = t.groupBy(
+        F.col("source_year").alias("year"), day_type.alias("day_type"), F.hour("pickup_time").cast("int").alias("hour")
+    ).agg(F.count(F.lit(1)).alias("trips"))
+    total = F.sum("trips").over(Window.partitionBy("year"))
+    return agg.withColumn("share", F.col("trips").cast("double") / total.cast("double"))
+
+
 def zone_trip_classes(trips: DataFrame, zone: ZoneSet, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     t = zone.tag(trips, pu_in="pickup_loc", do_in="dropoff_loc")
     cls = (
@@ -401,3 +421,13 @@ FROM ({_T25_PAY}) t
 WHERE pickup_time >= TIMESTAMP '2025-01-05 00:00:00' AND pickup_loc IS NOT NULL
   AND pickup_loc NOT IN {_Z} AND dropoff_loc IN {_Z}
 GROUP BY ALL"""
+
+# Reference SQL: zone-entering trips per year, day type and pickup hour, with shares.
+ZONE_ENTRY_HOURS_SQL = f"""WITH e AS (
+  SELECT source_year AS year,
+         CASE WHEN dayofweek(pickup_time) IN (0, 6) THEN 'weekend' WHEN pickup_time IS NOT NULL THEN 'weekday' END AS day_type,
+         CAST(hour(pickup_time) AS INTEGER) AS hour
+  FROM ({_T2425}) t
+  WHERE pickup_loc IS NOT NULL AND pickup_loc NOT IN {_Z} AND dropoff_loc IN {_Z}),
+g AS (SELECT year, day_type, hour, count(*) AS trips FROM e GROUP BY ALL)
+SELECT year, day_type, hour, trips, CAST(trips AS DOUBLE) / sum(trips) OVER (PARTITION BY year) AS share FROM g"""

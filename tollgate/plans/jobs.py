@@ -255,6 +255,11 @@ def daily_zone_entries(spark: SparkSession, root: str) -> DataFrame:
     return impact.daily_zone_entries(t.trips(years=COMPARED), _zone(t))
 
 
+def zone_entry_hours(spark: SparkSession, root: str) -> DataFrame:
+    t = _load(spark, root)
+    return impact.zone_entry_hours(t.trips(years=COMPARED), _zone(t))
+
+
 def zone_trip_classes(spark: SparkSession, root: str) -> DataFrame:
     t = _load(spark, root)
     return impact.zone_trip_classes(t.trips(), _zone(t))
