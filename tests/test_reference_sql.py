@@ -34,6 +34,7 @@ CASES = {
     "clean_trips": (jobs.clean_trips, ghost.CLEAN_TRIPS_SQL),
     "ghost_trips_by_vendor_month": (jobs.ghost_trips_by_vendor_month, ghost.GHOST_TRIPS_BY_VENDOR_MONTH_SQL),
     "surcharge_by_payment_type": (jobs.surcharge_by_payment_type, impact.LEAKAGE_BY_PAYMENT_TYPE_SQL),
+    "airport_fee_compliance": (jobs.airport_fee_compliance, impact.AIRPORT_FEE_COMPLIANCE_SQL),
     "zone_revenue": (jobs.zone_revenue, impact.ZONE_REVENUE_SQL),
     "leakage_by_origin": (jobs.leakage_by_origin, impact.LEAKAGE_BY_ORIGIN_SQL),
     "top_leakage": (jobs.top_leakage, impact.TOP_LEAKAGE_SQL),

@@ -98,6 +98,27 @@ def leakage_by_payment_type(trips: DataFrame, zone: ZoneSet, config: AuditConfig
     )
 
 
+def airport_fee_compliance(trips: DataFrame, zones: DataFrame, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per compared filing year and pickup month: airport pickups and the share charged the airport fee.
+
+    ``trips`` must carry the raw ``Airport_fee`` (yellow records have it).
+    Airport zones are those whose service zone is "Airports" in the lookup.
+    A zero, negative or NULL fee counts as not charged, as the surcharge does
+    in the leakage figures.
+    """
+    years = (config.baseline_year, config.toll_year)
+    airports = ZoneSet.from_lookup(zones.filter(F.col("service_zone") == "Airports"), config, toll_only=False)
+    t = airports.tag(trips.filter(F.col("source_year").isin(*years)), at_airport="pickup_loc")
+    agg = t.filter(F.col("at_airport")).groupBy(
+        F.col("source_year").alias("year"), F.month("pickup_time").cast("int").alias("month")
+    ).agg(
+        F.count(F.lit(1)).alias("airport_pickups"),
+        F.count_if(F.col("Airport_fee") > 0).alias("charged"),
+        F.count_if(after_toll(config)).alias("after_toll_pickups"),
+    )
+    return agg.withColumn("charge_rate", ratio(F.col("charged"), F.col("airport_pickups")))
+
+
 def top_leakage(leakage: DataFrame, config: AuditConfig = DEFAULT_CONFIG, k: int | None = None) -> DataFrame:
     k = config.leakage_top_k if k is None else k
     return ranked(leakage, k, F.col("leakage_rate").desc(), F.col("pickup_loc").asc()).select(
@@ -431,3 +452,16 @@ ZONE_ENTRY_HOURS_SQL = f"""WITH e AS (
   WHERE pickup_loc IS NOT NULL AND pickup_loc NOT IN {_Z} AND dropoff_loc IN {_Z}),
 g AS (SELECT year, day_type, hour, count(*) AS trips FROM e GROUP BY ALL)
 SELECT year, day_type, hour, trips, CAST(trips AS DOUBLE) / sum(trips) OVER (PARTITION BY year) AS share FROM g"""
+
+_AIRPORTS = "(SELECT CAST(LocationID AS BIGINT) FROM taxi_zones WHERE service_zone = 'Airports')"
+
+# Reference SQL: yellow airport pickups per year and month and the share charged the fee.
+AIRPORT_FEE_COMPLIANCE_SQL = f"""SELECT source_year AS year, CAST(month(pickup_time) AS INTEGER) AS month,
+       count(*) AS airport_pickups, count(*) FILTER (WHERE Airport_fee > 0) AS charged,
+       count(*) FILTER (WHERE pickup_time >= TIMESTAMP '2025-01-05 00:00:00') AS after_toll_pickups,
+       CAST(count(*) FILTER (WHERE Airport_fee > 0) AS DOUBLE) / count(*) AS charge_rate
+FROM (SELECT CAST(split_part(source_file, '/', 1) AS INTEGER) AS source_year, tpep_pickup_datetime AS pickup_time,
+             CAST(PULocationID AS BIGINT) AS pickup_loc, Airport_fee
+      FROM yellow_trips WHERE source_file LIKE '2024/%' OR source_file LIKE '2025/%') t
+WHERE pickup_loc IN {_AIRPORTS}
+GROUP BY ALL"""

@@ -180,6 +180,12 @@ def surcharge_by_payment_type(spark: SparkSession, root: str) -> DataFrame:
     return impact.leakage_by_payment_type(t.trips(years=TOLL_YEAR, keep=["payment_type"]), _zone(t))
 
 
+def airport_fee_compliance(spark: SparkSession, root: str) -> DataFrame:
+    t = _load(spark, root)
+    trips = t.trips(years=COMPARED, fleets=["yellow"], keep=["Airport_fee"])
+    return impact.airport_fee_compliance(trips, t.zones)
+
+
 def top_leakage(spark: SparkSession, root: str) -> DataFrame:
     """Write the leakage table as header CSV and return it as read back."""
     from pyspark.sql import types as T
