@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollgate.config import DEFAULT_CONFIG, AuditConfig
+from tollgate.functions.stats import pct_change
 from tollgate.operators import ghost, impact
 from tollgate.operators.ghost import GHOST_AUDIT_SQL, GHOST_COUNT_SQL
 from tollgate.operators.impact import QUARTER_VOLUME_CHANGE_SQL, ZONE_REVENUE_SQL
@@ -19,21 +20,54 @@ def impact_summary(
 ) -> DataFrame:
     """Revenue, first-quarter volumes and change, ghost count and top vendors.
 
-    Ghost count and top vendors come from one per-vendor aggregation, which
-    Spark computes once and reuses for both.  ``log`` is the toll year's
-    ghost audit log when it has already been written (only flagged trips, a
-    small fraction); without it the log is derived from ``trips``.  Every
-    part is a one-row frame, so the final cross joins only combine single
-    rows.
+    All figures come from one pass over the compared years' trips: a single
+    aggregation per vendor holds the vendor's part of the zone revenue, of
+    each year's first-quarter zone dropoffs and of the toll year's ghost
+    trips.  The totals and the top vendors are both read from that one
+    per-vendor table, which is checkpointed (one row per vendor, written to
+    the session's checkpoint folder) so that the trips are scanned once;
+    building the summary therefore runs that one job.  ``log`` is the toll
+    year's ghost audit log when
+    it has already been written; the ghost figures are then counted from it
+    instead of classifying trips.
     """
-    revenue = impact.zone_revenue(trips, zone, config)
-    change = impact.quarter_volume_change(impact.quarter_zone_volume(trips, zone, config), config)
+    b, ty = config.baseline_year, config.toll_year
+    t = impact.tag_zone(trips.filter(F.col("source_year").isin(b, ty)), zone)
+    year = F.col("source_year")
+    in_quarter = F.col("do_in") & impact.quarter_window(year, F.col("dropoff_time"), config)
+    touches_after = (year == ty) & impact.after_toll(config) & (F.col("pu_in") | F.col("do_in"))
+    parts = [
+        F.sum(F.when(touches_after, F.col("congestion_surcharge"))).alias("_rev"),
+        F.count_if(in_quarter & (year == b)).alias("_q_base"),
+        F.count_if(in_quarter & (year == ty)).alias("_q_toll"),
+    ]
     if log is None:
-        log = ghost.audit_log(trips.filter(F.col("source_year") == config.toll_year), config)
-    per_vendor = ghost.vendor_counts(log)
-    count = per_vendor.agg(F.coalesce(F.sum("ghost_count"), F.lit(0)).cast("bigint").alias("ghost_count"))
+        t = ghost.with_metrics(t)
+        flagged = (year == ty) & (ghost.fraud_flag(config) != ghost.OK)
+        per_vendor = t.groupBy("vendor_id").agg(*parts, F.count_if(flagged).alias("ghost_count"))
+    else:
+        counted = t.groupBy("vendor_id").agg(*parts, F.lit(0).cast("bigint").alias("ghost_count"))
+        logged = ghost.vendor_counts(log).select(
+            "vendor_id", *[F.lit(None).cast(f.dataType).alias(f.name) for f in counted.schema.fields[1:4]], "ghost_count"
+        )
+        per_vendor = counted.unionByName(logged).groupBy("vendor_id").agg(
+            F.sum("_rev").alias("_rev"),
+            F.sum("_q_base").cast("bigint").alias("_q_base"),
+            F.sum("_q_toll").cast("bigint").alias("_q_toll"),
+            F.sum("ghost_count").cast("bigint").alias("ghost_count"),
+        )
+    per_vendor = per_vendor.checkpoint()
+    totals = per_vendor.agg(
+        F.coalesce(F.sum("_rev"), F.lit(0.0)).alias("revenue_2025"),
+        F.coalesce(F.sum("_q_base"), F.lit(0)).cast("bigint").alias("q1_2024_vol"),
+        F.coalesce(F.sum("_q_toll"), F.lit(0)).cast("bigint").alias("q1_2025_vol"),
+        F.coalesce(F.sum("ghost_count"), F.lit(0)).cast("bigint").alias("ghost_count"),
+    ).withColumn("q1_pct_change", pct_change(F.col("q1_2025_vol"), F.col("q1_2024_vol")))
     top = ghost.ranked(
-        per_vendor, config.vendor_top_k, F.col("ghost_count").desc(), F.col("vendor_id").asc_nulls_last()
+        per_vendor.filter(F.col("ghost_count") > 0),
+        config.vendor_top_k,
+        F.col("ghost_count").desc(),
+        F.col("vendor_id").asc_nulls_last(),
     )
     vendors = top.agg(
         F.array_sort(F.collect_list(F.struct("rank", "vendor_id", "ghost_count"))).alias("_v")
@@ -41,19 +75,8 @@ def impact_summary(
         F.transform("_v", lambda s: F.struct(s["vendor_id"].alias("vendor_id"), s["ghost_count"].alias("ghost_count")))
         .alias("suspicious_vendors")
     )
-    b, t = config.baseline_year, config.toll_year
-    return (
-        revenue.crossJoin(change)
-        .crossJoin(count)
-        .crossJoin(vendors)
-        .select(
-            "revenue_2025",
-            F.col(f"q1_{b}_vol").alias("q1_2024_vol"),
-            F.col(f"q1_{t}_vol").alias("q1_2025_vol"),
-            "q1_pct_change",
-            "ghost_count",
-            "suspicious_vendors",
-        )
+    return totals.crossJoin(vendors).select(
+        "revenue_2025", "q1_2024_vol", "q1_2025_vol", "q1_pct_change", "ghost_count", "suspicious_vendors"
     )
 
 
