@@ -104,3 +104,22 @@ def test_no_python_in_the_headline_queries(spark):
 def test_top_k_reports_do_not_sort_everything(spark):
     plan = plan_text(jobs.top_ghost_vendors(spark, data_dir("sf0.01")))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    root = data_dir("odd")
+    queries = (jobs.ghost_rule_counts, jobs.velocity_pivot, jobs.quarter_zone_volume, jobs.daily_zone_entries,
+               jobs.zone_entry_hours, jobs.monthly_zone_revenue)
+    old = spark.conf.get("spark.sql.session.timeZone")
+    results = {}
+    try:
+        for zone in ("UTC", "America/New_York", "Australia/Lord_Howe"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results[zone] = [spark_rows(q(spark, root)) for q in queries]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    base = results["UTC"]
+    for zone, got in results.items():
+        for q, a, b in zip(queries, base, got):
+            ok, msg = same_bag(a, b)
+            assert ok, (zone, q.__name__, msg)
