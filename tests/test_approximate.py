@@ -7,6 +7,7 @@ import math
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from tollgate.operators import impact
 from tollgate.plans import jobs
 
 
@@ -54,3 +55,25 @@ def test_demand_clusters_label_each_profile_once(spark):
     z = jobs.zone_demand_clusters(spark, data_dir("sf0.01"))
     assert z.groupBy("location_id", "period").count().filter("count > 1").count() == 0
     assert z.filter((F.col("peak_hour") < 0) | (F.col("peak_hour") > 23)).count() == 0
+
+
+def test_entry_distance_quantiles_rank_error(spark):
+    root = data_dir("odd")
+    t = jobs._load(spark, root)
+    tagged = impact.tag_zone(t.trips(years=[2024, 2025]), jobs._zone(t)).filter(F.col("enters"))
+    groups: dict = {}
+    for r in tagged.select("source_year", "taxi_type", "trip_distance").collect():
+        groups.setdefault((r.source_year, r.taxi_type), []).append(r.trip_distance)
+    got = jobs.entry_distance_quantiles(spark, root).collect()
+    assert len(got) == len(groups)
+    for r in got:
+        values = groups[(r.year, r.taxi_type)]
+        known = sorted(v for v in values if v is not None)
+        n = len(known)
+        assert r.trips == len(values)
+        assert abs(r.short_share - sum(v < 1.0 for v in known) / n) < 1e-12
+        tol = max(1, math.floor(0.01 * n))
+        for q, v in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75), (0.9, r.p90)):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, x in enumerate(known) if x == v]
+            assert ranks and min(abs(k - target) for k in ranks) <= tol

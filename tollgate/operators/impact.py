@@ -311,6 +311,39 @@ def zone_entry_hours(trips: DataFrame, zone: ZoneSet, config: AuditConfig = DEFA
     return agg.withColumn("share", F.col("trips").cast("double") / total.cast("double"))
 
 
+def entry_distance_quantiles(
+    trips: DataFrame, zone: ZoneSet, config: AuditConfig = DEFAULT_CONFIG, accuracy: int = 10_000
+) -> DataFrame:
+    """Distance profile of zone-entering trips per compared year and fleet.
+
+    Quartiles and the 90th percentile of ``trip_distance`` (approximate: a
+    bounded sketch per group, rank error within 1/accuracy of the group
+    size), and the exact share of entries shorter than one mile, to see
+    whether short trips into the zone fell away once the toll began.  Trips
+    with a NULL distance count in ``trips`` but in neither figure.
+    """
+    years = (config.baseline_year, config.toll_year)
+    t = tag_zone(trips.filter(F.col("source_year").isin(*years)), zone).filter(F.col("enters"))
+    d = F.col("trip_distance")
+    q = F.percentile_approx(d, [0.25, 0.5, 0.75, 0.9], accuracy)
+    agg = t.groupBy(F.col("source_year").alias("year"), "taxi_type").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count(d).alias("with_distance"),
+        F.count_if(d < 1.0).alias("_short"),
+        q.alias("_q"),
+    )
+    return agg.select(
+        "year",
+        "taxi_type",
+        "trips",
+        F.col("_q")[0].alias("p25"),
+        F.col("_q")[1].alias("p50"),
+        F.col("_q")[2].alias("p75"),
+        F.col("_q")[3].alias("p90"),
+        ratio(F.col("_short"), F.col("with_distance")).alias("short_share"),
+    )
+
+
 def zone_trip_classes(trips: DataFrame, zone: ZoneSet, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     t = zone.tag(trips, pu_in="pickup_loc", do_in="dropoff_loc")
     cls = (

@@ -266,6 +266,11 @@ def zone_entry_hours(spark: SparkSession, root: str) -> DataFrame:
     return impact.zone_entry_hours(t.trips(years=COMPARED), _zone(t))
 
 
+def entry_distance_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    t = _load(spark, root)
+    return impact.entry_distance_quantiles(t.trips(years=COMPARED), _zone(t))
+
+
 def zone_trip_classes(spark: SparkSession, root: str) -> DataFrame:
     t = _load(spark, root)
     return impact.zone_trip_classes(t.trips(), _zone(t))
