@@ -197,3 +197,16 @@ def test_vendor_month_flags_count_each_rule(spark):
     assert (v1.trips, v1.flagged, v1.impossible_physics, v1.teleporter, v1.stationary_ride) == (4, 3, 1, 1, 1)
     assert v1.flagged_rate == 0.75 and v1.month == 3
     assert (got[None].trips, got[None].flagged) == (1, 0)
+
+
+def test_duplicate_report_counts_copies_exactly(spark):
+    from tollgate.operators import quality
+
+    # Made-up raw records: -0.0 equals 0.0, NULL equals NULL, one row has many copies.
+    f1, f2 = "2025/yellow/a.parquet", "2025/yellow/b.parquet"
+    rows = [(1, 0.0, f1), (1, -0.0, f1), (None, None, f1), (None, None, f1), (2, 5.0, f1)]
+    rows += [(3, 1.5, f2)] * 40 + [(4, 1.5, f2)]
+    raw = spark.createDataFrame(rows, "VendorID int, fare_amount double, source_file string")
+    got = {r.source_file: (r.rows, r.distinct_rows, r.repeated_rows, r.max_copies)
+           for r in quality.duplicate_report(raw.repartition(3), "yellow").collect()}
+    assert got == {f1: (5, 3, 2, 2), f2: (41, 2, 39, 40)}
