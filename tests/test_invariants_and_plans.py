@@ -109,7 +109,8 @@ def test_top_k_reports_do_not_sort_everything(spark):
 def test_results_do_not_depend_on_the_session_time_zone(spark):
     root = data_dir("odd")
     queries = (jobs.ghost_rule_counts, jobs.velocity_pivot, jobs.quarter_zone_volume, jobs.daily_zone_entries,
-               jobs.zone_entry_hours, jobs.monthly_zone_revenue)
+               jobs.zone_entry_hours, jobs.monthly_zone_revenue, jobs.airport_fee_compliance,
+               jobs.entry_distance_quantiles, jobs.ghost_trips_by_vendor_month)
     old = spark.conf.get("spark.sql.session.timeZone")
     results = {}
     try:
