@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tollgate.llm import wordhash as wh
-from tollgate.llm.tables import map_texts, read, saved
+from tollgate.llm.tables import map_texts, perhaps_in, read, saved
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -162,7 +162,7 @@ def near_duplicates(
     leaders = members.join(company, "text_id").groupBy("key").agg(F.max_by("text_id", F.struct("company", -F.col("text_id"))).alias("leader"))
     led = members.join(leaders, "key").where("text_id != leader").select(F.col("text_id").alias("a"), F.col("leader").alias("b")).distinct()
     wanted = members.select(F.col("text_id").alias("id")).distinct()
-    texts = saved(own.join(wanted, "id", "left_semi").dropDuplicates(["id"]), "compared-texts")
+    texts = saved(own.where(perhaps_in(wanted, "id")("id")).join(wanted, "id", "left_semi").dropDuplicates(["id"]), "compared-texts")
     links = _linked(led, texts, similarity, by_count)
     labels = connected(links)
 
@@ -181,8 +181,9 @@ def remove_near_duplicates(docs: DataFrame) -> DataFrame:
 
     Rows without an id stay; rows that share an id stay or go together.
     """
-    gone = near_duplicates(docs).where("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(saved(gone, "near-duplicates"), "doc_id", "left_anti").select(*docs.columns)
+    gone = saved(near_duplicates(docs).where("doc_id != class_id").select("doc_id").distinct(), "near-duplicates")
+    doubtful = perhaps_in(gone, "doc_id")("doc_id")
+    return docs.where(~doubtful).union(docs.where(doubtful).join(gone, "doc_id", "left_anti").select(*docs.columns))
 
 
 def document_classes(spark: SparkSession, tables: str) -> DataFrame:

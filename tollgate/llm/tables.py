@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tollgate.llm.wordhash import slices
@@ -51,3 +53,28 @@ def map_texts(
                 yield pa.RecordBatch.from_arrays([part.column(n) for n in kept] + [a.cast(f.type) for a, f in zip(arrays, types)], kept + types.names)
 
     return df.mapInArrow(run, schema)
+
+
+def perhaps_in(ids: DataFrame, column: str) -> Callable[[str], Column]:
+    """A test for other tables: true for every id of this one, and for few others.
+
+    It marks 2**26 places by hash, so it takes 8 MB however many ids there are.
+    Rows that it excludes need not be shuffled for a join; the more ids, the
+    fewer rows it excludes.
+    """
+    place = lambda name: F.pmod(F.xxhash64(name), F.lit(1 << 26))
+    marks = ids.select(place(column).alias("place")).groupBy(F.shiftright("place", 15).alias("part"))
+    marks = marks.agg(F.bitmap_construct_agg(F.col("place").bitwiseAND((1 << 15) - 1)).alias("bits")).toArrow()
+    bits = np.zeros((1 << 11, 1 << 12), np.uint8)
+    for part, row in zip(marks["part"].to_pylist(), marks["bits"].to_pylist()):
+        bits[part] = np.frombuffer(row, np.uint8)
+    shared = ids.sparkSession.sparkContext.broadcast(bits.reshape(-1))
+
+    @F.pandas_udf("boolean")
+    def marked(places):
+        import pandas as pd
+
+        at = places.to_numpy()
+        return pd.Series((shared.value[at >> 3] >> (at & 7)) & 1 > 0)
+
+    return lambda name: marked(place(name))
