@@ -86,25 +86,6 @@ def test_matches_reference_sql(spark, scale, name):
     assert ok, msg
 
 
-def test_borough_flows_without_broadcast_close_to_reference(spark):
-    """A lookup over the size bound is joined to zone pairs instead of broadcast.
-
-    Mean fares are then combined from partial sums, so compare with a tolerance.
-    """
-    from dataclasses import replace
-
-    from tollgate.config import DEFAULT_CONFIG
-
-    root = data_dir("odd")
-    t = jobs._load(spark, root)
-    small_bound = replace(DEFAULT_CONFIG, max_literal_lookup_rows=10)
-    got = {r[:4]: r[4:] for r in spark_rows(flows.borough_flows(t.trips(), t.zones, small_bound))}
-    want = {r[:4]: r[4:] for r in sql_rows(duck(root), flows.BOROUGH_FLOWS_SQL)}
-    assert got.keys() == want.keys()
-    for k, (trips, fare) in want.items():
-        assert got[k][0] == trips
-        assert (fare is None and got[k][1] is None) or abs(got[k][1] - fare) < 1e-5
-
 
 def test_reference_columns_match_job_columns(spark):
     """The new building-block jobs name their columns as the reference SQL does."""

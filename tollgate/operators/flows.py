@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tollgate.config import DEFAULT_CONFIG, AuditConfig
 from tollgate.operators.oracle_sql import TOLL_ZONE_SQL, canonical_trips_sql
 from tollgate.sources.zones import ZoneSet
 
@@ -24,32 +23,18 @@ def od_flows(trips: DataFrame, zone: ZoneSet) -> DataFrame:
     return t.withColumn("in_zone_pair", F.col("_pu") & F.col("_do")).drop("_pu", "_do")
 
 
-def borough_flows(trips: DataFrame, zones: DataFrame, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
+def borough_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips and mean fare between boroughs, named from the zone lookup.
 
-    When the lookup is within the configured row bound (it has 265 rows) it
-    is broadcast: each trip finds its boroughs by a hash lookup inside the
-    scan, and the aggregation holds one group per borough pair, year and
-    fleet.  A larger lookup is never broadcast; trips are then first reduced
-    to zone pairs (fare sums and counts), a table bounded by the square of
-    the zone count, and the lookup is joined to that.
+    The joins carry no hint, so Spark broadcasts the lookup as long as it is
+    small; the aggregation holds one group per borough pair, year and fleet.
     """
     look = zones.select(F.col("LocationID").cast("bigint").alias("_id"), F.col("Borough").alias("_b"))
     pu = look.select(F.col("_id").alias("pickup_loc"), F.col("_b").alias("pickup_borough"))
     do = look.select(F.col("_id").alias("dropoff_loc"), F.col("_b").alias("dropoff_borough"))
     keys = ["source_year", "taxi_type", "pickup_borough", "dropoff_borough"]
-    bound = config.max_literal_lookup_rows
-    if look.limit(bound + 1).count() <= bound:
-        named = trips.join(F.broadcast(pu), "pickup_loc", "left").join(F.broadcast(do), "dropoff_loc", "left")
-        return named.groupBy(*keys).agg(F.count(F.lit(1)).alias("trips"), F.avg("fare").alias("avg_fare"))
-    pairs = trips.groupBy("source_year", "taxi_type", "pickup_loc", "dropoff_loc").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("fare").alias("fare_sum"), F.count("fare").alias("fare_n")
-    )
-    named = pairs.join(pu, "pickup_loc", "left").join(do, "dropoff_loc", "left")
-    return named.groupBy(*keys).agg(
-        F.sum("n").cast("bigint").alias("trips"),
-        F.try_divide(F.sum("fare_sum"), F.sum("fare_n").cast("double")).alias("avg_fare"),
-    )
+    named = trips.join(pu, "pickup_loc", "left").join(do, "dropoff_loc", "left")
+    return named.groupBy(*keys).agg(F.count(F.lit(1)).alias("trips"), F.avg("fare").alias("avg_fare"))
 
 
 def heavy_hitter_routes(trips: DataFrame, k: int = 20) -> DataFrame:
@@ -150,6 +135,8 @@ def zone_flow_rank(
         ranks = cur
         if change is not None and change < tol:
             break
+    else:
+        raise RuntimeError(f"zone scores still change by {change} after {it} steps")
     w = Window.orderBy(F.col("score").desc(), F.col("node"))
     return ranks.select(
         F.col("node").alias("location_id"), "score", F.row_number().over(w).cast("int").alias("rank")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tollgate.config import DEFAULT_CONFIG, AuditConfig
 from tollgate.functions.timefn import minutes_between
-from tollgate.operators.oracle_sql import FLAG_SQL, METRICS_SQL, canonical_trips_sql
+from tollgate.operators.oracle_sql import AUDIT_METRICS_SQL, FLAG_SQL, METRICS_SQL, canonical_trips_sql
 from tollgate.sources.schemas import EIGHT
 
 IMPOSSIBLE = "Impossible Physics"
@@ -62,8 +62,12 @@ def fraud_flag(config: AuditConfig = DEFAULT_CONFIG):
 
 
 def classify(trips: DataFrame, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Every trip with its metrics and ``fraud_flag`` (possibly 'OK')."""
-    return with_metrics(trips).withColumn("fraud_flag", fraud_flag(config))
+    """Every trip with its metrics and ``fraud_flag`` (possibly 'OK').
+
+    Here a trip of no whole minute has speed 0 even if its distance is unknown.
+    """
+    speed = F.when(F.col("duration_min") <= 0, F.lit(0.0)).otherwise(F.col("speed_mph"))
+    return with_metrics(trips).withColumn("speed_mph", speed).withColumn("fraud_flag", fraud_flag(config))
 
 
 def audit_log(trips: DataFrame, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -165,7 +169,7 @@ FROM ({_ALL_TRIPS}) t"""
 
 # Reference SQL: every 2025 trip with its ghost label.
 GHOST_CLASSIFY_SQL = f"""SELECT vendor_id, taxi_type, pickup_time, dropoff_time, pickup_loc, dropoff_loc,
-       trip_distance, fare, total_amount, congestion_surcharge, {METRICS_SQL}, {FLAG_SQL}
+       trip_distance, fare, total_amount, congestion_surcharge, {AUDIT_METRICS_SQL}, {FLAG_SQL}
 FROM ({_TRIPS_2025}) t"""
 
 # Reference SQL: the audit log of flagged 2025 trips.

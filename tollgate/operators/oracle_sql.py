@@ -45,6 +45,11 @@ METRICS_SQL = """date_diff('minute', pickup_time, dropoff_time) AS duration_min,
             THEN trip_distance * 60 / date_diff('minute', pickup_time, dropoff_time)
             ELSE 0.0 END AS speed_mph"""
 
+# The same for the ghost audit, where a trip of no whole minute has speed 0 whatever its distance.
+AUDIT_METRICS_SQL = """date_diff('minute', pickup_time, dropoff_time) AS duration_min,
+       CASE WHEN date_diff('minute', pickup_time, dropoff_time) <= 0 THEN 0.0
+            ELSE trip_distance * 60 / date_diff('minute', pickup_time, dropoff_time) END AS speed_mph"""
+
 FLAG_SQL = """CASE WHEN trip_distance * 60 / greatest(CAST(date_diff('minute', pickup_time, dropoff_time) AS DOUBLE), 0.1) > 65 THEN 'Impossible Physics'
             WHEN date_diff('minute', pickup_time, dropoff_time) < 1 AND fare > 20 THEN 'Teleporter'
             WHEN trip_distance = 0 AND fare > 0 THEN 'Stationary Ride'

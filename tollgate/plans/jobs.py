@@ -15,11 +15,11 @@ from pyspark.sql import types as T
 from tollgate.config import DEFAULT_CONFIG
 from tollgate.operators import economics, flows, ghost, impact, quality, rain, summary, velocity
 from tollgate.session import fresh_dir
-from tollgate.sinks.files import write_csv, write_csv_split
+from tollgate.sinks.files import write_csv, write_csv_split, write_json_record, write_lines
 from tollgate.sources import files as file_src
 from tollgate.sources import weather as weather_src
-from tollgate.sources.results import read_csv
-from tollgate.sources.schemas import AUDIT_LOG, EIGHT
+from tollgate.sources.results import read_csv, read_json_record
+from tollgate.sources.schemas import AUDIT_LOG, EIGHT, SUMMARY
 from tollgate.sources.tables import TripTables, filed_in, rename_canonical, with_default_surcharge
 from tollgate.sources.zones import known_zones, toll_zone
 
@@ -277,11 +277,14 @@ def zone_trip_classes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def impact_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Write the summary record as JSON and return it as read back."""
     from tollgate.session import checkpoint_root
 
     checkpoint_root(spark)
     t = _load(spark, root)
-    return summary.impact_summary(t.trips(years=COMPARED), _zone(t))
+    out = fresh_dir(spark, "impact_summary")
+    write_json_record(summary.impact_summary(t.trips(years=COMPARED), _zone(t)), out)
+    return read_json_record(spark, out, SUMMARY)
 
 
 # Speed ---------------------------------------------------------------------
@@ -330,19 +333,19 @@ def approx_speed_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_trips(spark: SparkSession, root: str) -> DataFrame:
-    """Write the daily series ordered by date and return it in that order."""
+    """Write the daily series ordered by date and return what was written."""
     d = economics.daily_trips(_trips_2025(spark, root)).orderBy("date")
     out = fresh_dir(spark, "daily_trips")
     write_csv(d, out, single_file=True)
-    return d
+    return read_csv(spark, out, d.schema).orderBy("date")
 
 
 def monthly_tips(spark: SparkSession, root: str) -> DataFrame:
-    """Write the monthly tips table ordered by month and return it."""
+    """Write the monthly tips table ordered by month and return what was written."""
     m = economics.monthly_tips(_trips_2025(spark, root)).orderBy("month")
     out = fresh_dir(spark, "monthly_tips")
     write_csv(m, out, single_file=True)
-    return m
+    return read_csv(spark, out, m.schema).orderBy("month")
 
 
 def ordered_series(spark: SparkSession, root: str) -> DataFrame:
@@ -394,11 +397,8 @@ def elasticity_report(spark: SparkSession, root: str) -> DataFrame:
     """Write 'Correlation:' and 'Slope:' lines (when enough days exist); return the row."""
     rep = rain.elasticity(_days(spark, root))
     out = fresh_dir(spark, "elasticity_report")
-    rep = rep.cache()
-    if rep.limit(1).count():
-        from tollgate.sinks.files import write_lines
-
-        write_lines(rain.elasticity_lines(rep), out)
+    rep = rep.checkpoint()
+    write_lines(rain.elasticity_lines(rep), out)
     return rep
 
 
@@ -415,12 +415,9 @@ def sink_text(spark: SparkSession, root: str) -> DataFrame:
 
     No file is written when too few complete days exist for a fit.
     """
-    from tollgate.sinks.files import write_lines
-
     lines = rain.elasticity_lines(rain.elasticity(_days(spark, root)))
     out = fresh_dir(spark, "sink_text")
-    write_lines(lines, out)
-    return spark.read.schema("value string").text(out)
+    return spark.read.schema("value string").text(out) if write_lines(lines, out) else spark.createDataFrame([], "value string")
 
 
 def monthly_rain_and_trips(spark: SparkSession, root: str) -> DataFrame:
@@ -454,7 +451,7 @@ def misfiled_trips(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_trips(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantine failing raw rows (written per fleet) and count outcomes per file."""
+    """Write failing raw rows to ``quarantine`` and all others, unchanged, to ``valid``; count outcomes per file."""
     t = _load(spark, root)
     known = known_zones(t.zones)
     out = fresh_dir(spark, "validate_trips")
@@ -462,6 +459,7 @@ def validate_trips(spark: SparkSession, root: str) -> DataFrame:
     for fleet in C.fleets:
         checked = quality.validation_reason(t.raw(fleet), fleet, known)
         checked.filter(F.col("reason") != "valid").write.mode("overwrite").parquet(f"{out}/quarantine/{fleet}")
+        checked.filter(F.col("reason") == "valid").drop("reason").write.mode("overwrite").parquet(f"{out}/valid/{fleet}")
         c = quality.validation_counts(checked, fleet)
         counts = c if counts is None else counts.unionByName(c)
     return counts
@@ -512,17 +510,13 @@ def sample_rows(spark: SparkSession, root: str, p: float = 0.3, seed: int = 7) -
 
 
 def impute_month(spark: SparkSession, root: str) -> DataFrame:
-    """The imputed December 2025 rows of each fleet (not written)."""
+    """Write the imputed December 2025 of each fleet, if absent, and return its rows as read back."""
     from tollgate.operators import sampling
-    from tollgate.sources.tables import read_raw_trips, table_path
+    from tollgate.plans.audit import impute_missing_months, read_imputed
 
-    t = _load(spark, root)
-    out = None
-    for fleet in C.fleets:
-        raw = sampling.with_row_identity(read_raw_trips(spark, table_path(root, f"{fleet}_trips"), fleet))
-        rows = sampling.impute_month(raw, fleet, target_delivered=sampling.target_delivered(t.files, fleet))
-        out = rows if out is None else out.unionByName(rows)
-    return out.select(*sampling.IMPUTED_COLUMNS)
+    out = fresh_dir(spark, "impute_month")
+    impute_missing_months(spark, root, _load(spark, root), out)
+    return read_imputed(spark, out, columns="from_year int").select(*sampling.IMPUTED_COLUMNS)
 
 
 def unify_files(spark: SparkSession, root: str) -> DataFrame:
@@ -612,7 +606,7 @@ def stream_watermarked_daily_trips(spark: SparkSession, root: str) -> DataFrame:
     from tollgate.streaming import jobs as sj
 
     run = fresh_dir(spark, "stream_watermarked_daily_trips")
-    sj.append_final_days(spark, root, f"{run}/days", f"{run}/checkpoint")
+    sj.append_final_days(spark, root, run, f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/days").select("date", "trips")
 
 
@@ -666,4 +660,5 @@ def zone_demand_clusters(spark: SparkSession, root: str) -> DataFrame:
     from tollgate.session import checkpoint_root
 
     checkpoint_root(spark)
-    return demand_shapes(_load(spark, root).trips(years=COMPARED))
+    t = _load(spark, root)
+    return demand_shapes(t.trips(), t.zones)

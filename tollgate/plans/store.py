@@ -43,12 +43,17 @@ def file_counts(store: DataFrame) -> DataFrame:
     return store.groupBy("source_file", "taxi_type", "source_year").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def load_files(trips: DataFrame, path: str) -> None:
+def load_files(trips: DataFrame, path: str, delivered: list[str] | None = None) -> None:
     """Merge newly delivered or re-delivered files into the store at ``path``.
 
+    ``delivered`` names the files (as in ``source_file``) to load; no other is
+    read or written.  Without it, all files in ``trips`` are loaded.
+
     Each file present in ``trips`` replaces its own partition whole, so a
     re-delivered file never double-counts and files not in ``trips`` keep
     their stored rows.  Running it again, or after a stop, gives the same
     store.
     """
+    if delivered is not None:
+        trips = trips.filter(F.col("source_file").isin(delivered))
     write_store(trips, path)

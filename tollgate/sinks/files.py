@@ -1,7 +1,8 @@
 """Result sinks.
 
 Timestamps are written with all six fraction digits so that a CSV round trip
-loses nothing; NULL is an empty field and an empty string is quoted.
+loses nothing; NULL is an empty field, an empty string is quoted, and blanks
+around a text stay.
 """
 
 from __future__ import annotations
@@ -20,17 +21,22 @@ CSV_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
     "nullValue": "",
     "emptyValue": '""',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+def write_csv(df: DataFrame, path: str, single_file: bool = False, rows_per_file: int = 0) -> None:
     """Write ``df`` as header CSV into ``path``, replacing earlier output.
 
     ``single_file`` gathers the rows into one file; use it only for results
-    known to be small (aggregates), never for trip-level tables.
+    known to be small (aggregates), never for trip-level tables.  Files of
+    texts with line breaks cannot be split when they are read; give such
+    tables ``rows_per_file`` so that many tasks can read them.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    out.write.mode("overwrite").options(**CSV_OPTIONS).option("maxRecordsPerFile", rows_per_file).csv(path)
 
 
 def write_csv_split(df: DataFrame, column: str, paths: dict, order: list[str]) -> None:
@@ -55,13 +61,24 @@ def write_json_record(df: DataFrame, path: str) -> None:
     df.coalesce(1).write.mode("overwrite").option("timestampNTZFormat", TS_FORMAT).json(path)
 
 
-def write_lines(lines: DataFrame, path: str) -> None:
-    """Write a single-column string frame as text, one row per line."""
+def write_lines(lines: DataFrame, path: str) -> bool:
+    """Write a few rows of text, one per line; no rows write no file.  True if written."""
+    if not lines.limit(1).count():
+        return False
     lines.coalesce(1).write.mode("overwrite").text(path)
+    return True
+
+
+def unfinished(spark: SparkSession, path: str) -> bool:
+    """Whether a stopped write has left its temporary folder in ``path``."""
+    left = spark._jvm.org.apache.hadoop.fs.Path(path, "_temporary")
+    return left.getFileSystem(spark._jsc.hadoopConfiguration()).exists(left)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` holds a readable Parquet table."""
+    """Whether ``path`` holds a finished, readable Parquet table."""
+    if unfinished(spark, path):
+        return False
     try:
         spark.read.parquet(path).schema
         return True
@@ -70,13 +87,15 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_parquet_if_absent(df: DataFrame, path: str) -> bool:
-    """Write ``df`` to ``path`` unless the target already exists; True if written.
+    """Write ``df`` to ``path`` unless a finished target is there; True if written.
 
-    The write itself uses mode ``ignore``, so even a concurrent writer cannot
-    make a second copy.
+    What a stopped write has left is written anew.  Without rows there is
+    nothing to write, and the target stays free for a later run.
     """
     spark = df.sparkSession
     if exists(spark, path):
         return False
-    df.write.mode("ignore").parquet(path)
+    if not df.limit(1).count():
+        return False
+    df.write.mode("overwrite" if unfinished(spark, path) else "ignore").parquet(path)
     return True
