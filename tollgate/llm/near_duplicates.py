@@ -169,8 +169,11 @@ def near_duplicates(
     label = lambda side: labels.select(F.col("id").alias(side), F.col("label").alias(f"class_{side}"))
     drawn = members.where("text_id != drawn").select(F.col("text_id").alias("a"), F.col("drawn").alias("b")).distinct()
     apart = drawn.join(label("a"), "a", "left").join(label("b"), "b", "left").where("coalesce(class_a, a) != coalesce(class_b, b)")
-    more = _linked(apart.select("a", "b").join(led, ["a", "b"], "left_anti"), texts, similarity, by_count)
-    labels = connected(links.union(more))
+    apart = saved(apart.select("a", "b").join(led, ["a", "b"], "left_anti"), "pairs-apart")
+    if apart.limit(1).count():
+        more = _linked(apart, texts, similarity, by_count)
+        if more.limit(1).count():
+            labels = connected(links.union(more))
     classes = copies.select("copy", "text_id").join(labels.withColumnRenamed("id", "text_id"), "text_id", "left")
     found = sketches.select("id", F.when(F.col("keys").isNotNull(), F.col("copy")).alias("copy")).join(classes, "copy", "left")
     return found.select(F.col("id").alias(doc_id), F.coalesce("text_id", "id").alias("text_id"), F.coalesce("label", "text_id", "id").alias("class_id"))
