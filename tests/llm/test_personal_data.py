@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
-from tollgate.llm.personal_data import find_personal_data, mask_personal_data, spans_of
+from tollgate.llm.personal_data import find_personal_data, mask_personal_data, personal_data_spans, spans_of
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -48,3 +49,15 @@ def test_cues_and_masking(spark):
     assert [rows[i].text for i in range(4)] == ["mail é@x [EMAIL], IBAN: [ACCOUNT]!", "password=[SECRET] and Token = [SECRET]", "ftp://[LOGIN]@host/x", None]
     assert rows[0].n_chars == len(rows[0].text) and rows[3].n_chars == 0
     assert find_personal_data(df.limit(0)).count() == 0
+
+
+def test_documents_report_what_they_hold(spark, tmp_out):
+    rows = [(1, "ask a@b.de or c@d.de"), (2, "host 10.0.0.1, call +1 555 010 0199"), (3, "card 4111 1111 1111 1111, password=hunter2x"), (4, None), (5, "")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_out}/documents.parquet")
+    got = {r.doc_id: r for r in personal_data_spans(spark, tmp_out).collect()}
+    counts = {i: (r.n_email, r.n_ip, r.n_card, r.n_phone) for i, r in got.items()}
+    assert counts == {1: (2, 0, 0, 0), 2: (0, 1, 0, 1), 3: (0, 0, 1, 0), 4: (0, 0, 0, 0), 5: (0, 0, 0, 0)}
+    assert got[1].spans == "email:4:10,email:14:20" and got[4].spans == ""
+    assert got[1].base_sha256 == hashlib.sha256(got[1].spans.encode()).hexdigest()
+    assert got[3].spans == "card:5:24,secret:35:43"
+    assert got[3].base_sha256 == hashlib.sha256(b"card:5:24").hexdigest()

@@ -147,6 +147,6 @@ def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
     """Where every document holds personal data, and how much of each common kind."""
     found = find_personal_data(read(spark, tables, "documents").select("doc_id", "text"), keep_text=False)
     base = KINDS[:4]
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in base]
+    counts = [F.expr(f"size(filter(spans, s -> s.kind = '{k}'))").cast("long").alias(f"n_{k}") for k in base]
     listed = _listed(F.filter("spans", lambda s: s["kind"].isin(*base)))
     return found.select("doc_id", *counts, F.sha2(listed, 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
