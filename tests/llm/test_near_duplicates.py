@@ -55,6 +55,22 @@ def test_classes_match_a_comparison_of_all_pairs(spark):
     assert left.columns == df.columns and sorted(r.doc_id for r in left.collect()) == sorted(set(label.values()))
 
 
+@pytest.mark.parametrize("by_count", [False, True])
+def test_near_copies_inside_a_common_template(spark, by_count):
+    """All texts share a template that makes them 0.75 similar; every other one has a near copy."""
+    rnd = random.Random(4)
+    say = lambda n: [f"w{rnd.randrange(10**9)}" for _ in range(n)]
+    template, texts, want = say(260), [], {}
+    for i in range(0, 600, 2):
+        own = say(40)
+        copy = own[:11] + say(29)
+        texts += [" ".join(template + own), " ".join(template + copy)]
+        want |= {i: i, i + 1: i}
+    assert similar(texts[0], texts[1]) and not similar(texts[0], texts[2])
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    assert {r.doc_id: r.class_id for r in near_duplicates(df, by_count=by_count).collect()} == want
+
+
 def test_chains_and_no_documents(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90)], "a long, b long")
     assert {r.id: r.label for r in connected(chain).collect()} == {**dict.fromkeys(range(41), 0), 90: 90, 100: 90}

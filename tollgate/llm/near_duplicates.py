@@ -6,6 +6,10 @@ coordinate, the earliest dart that hits it.  Two documents agree in a
 coordinate with a chance equal to their weighted Jaccard similarity.
 Coordinates are joined in bands; documents that agree in a whole band are
 candidates, whose texts are then compared exactly.
+
+Texts with a long template in common fill large groups in which few are near
+copies.  Those are found by their rarest shingles instead: two similar texts
+always share one of them, and the template is not among them.
 """
 
 from __future__ import annotations
@@ -130,6 +134,72 @@ def connected(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _elements(texts: pa.Array, by_count: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's shingles as a set; with ``by_count`` every repeat is an element of its own."""
+    rows, hashes, weights = _weighted(*shingles(texts), by_count)
+    if by_count:
+        times = weights.astype(np.int64)
+        nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        rows, hashes = np.repeat(rows, times), np.repeat(hashes, times)
+        hashes = np.where(nth > 0, wh.mix(hashes + nth.astype(np.uint64) * _STEP), hashes)
+    return rows, hashes
+
+
+def _rarest(texts: pa.Array, by_count: bool, similarity: float, common: np.ndarray, counts: np.ndarray) -> dict[str, list]:
+    """Of each text the number of elements and, rarest first, those of which similar texts share at least one."""
+    rows, hashes = _elements(texts, by_count)
+    at = np.minimum(np.searchsorted(common, hashes), max(0, len(common) - 1))
+    often = np.where(common[at] == hashes, counts[at], 0) if len(common) else np.zeros(len(hashes), np.int64)
+    hashes = hashes[np.lexsort((hashes, often, rows))].view(np.int64)
+    sizes = np.bincount(rows, minlength=len(texts))
+    ends = np.cumsum(sizes)
+    kept = np.minimum(sizes, sizes - np.ceil(similarity * sizes - 1e-6).astype(np.int64) + 1)
+    return {"n": sizes, "rarest": [hashes[end - n : end - n + k].tolist() for end, n, k in zip(ends.tolist(), sizes.tolist(), kept.tolist())]}
+
+
+def _pairs_by_rarest(texts: DataFrame, similarity: float, by_count: bool, sampled: int = 20_000) -> DataFrame:
+    """All pairs (a, b) of texts (id, class, text) that can be similar, but for those of one class.
+
+    Elements are ordered by how many of a sample of texts have them.  Any order
+    finds all similar pairs; this one keeps what many texts share out of the
+    join.  With s elements in common at least, a text's first shared element
+    has s - 1 others behind it; s is least for the shorter text, so fewer of
+    its elements take part.
+    """
+    every = max(1, texts.count() // sampled)
+    element = T.StructType([T.StructField("elements", T.ArrayType(T.LongType()))])
+
+    def elements(batch: pa.RecordBatch) -> dict[str, object]:
+        rows, hashes = _elements(batch.column("text"), by_count)
+        cuts = np.cumsum(np.bincount(rows, minlength=batch.num_rows))[:-1]
+        return {"elements": [part.tolist() for part in np.split(hashes.view(np.int64), cuts)]}
+
+    sample = map_texts(texts.where(F.pmod(F.xxhash64("id"), F.lit(every)) == 0).select("id", "text"), "text", element, elements, keep_text=False)
+    often = sample.select(F.explode("elements").alias("element")).groupBy("element").count().where("count > 2")
+    often = often.orderBy(F.desc("count")).limit(1_000_000).toArrow()
+    common, counts = often["element"].to_numpy().view(np.uint64), often["count"].to_numpy()
+    order = np.argsort(common)
+    shared = texts.sparkSession.sparkContext.broadcast((common[order], counts[order]))
+
+    found = T.StructType([T.StructField("n", T.LongType()), T.StructField("rarest", T.ArrayType(T.LongType()))])
+    rare = map_texts(texts, "text", found, lambda b: _rarest(b.column("text"), by_count, similarity, *shared.value), keep_text=False)
+    rare = saved(rare.select("id", "class", "n", F.posexplode("rarest").alias("before", "element")), "rarest-shingles")
+
+    # A large class is compared with the other texts that have the element, not with itself.
+    classes = rare.groupBy("element", "class").count().groupBy("element")
+    classes = classes.agg(F.max_by("class", F.struct("count", "class")).alias("largest"), F.count("*").alias("classes")).where("classes > 1")
+    rare = rare.join(classes, "element").withColumn("in_largest", F.col("class") == F.col("largest"))
+    least = 2 * similarity / (1 + similarity)
+    short = rare.where(F.col("n") - F.col("before") >= least * F.col("n") - 1e-6)
+    partners = F.when(F.col("in_largest"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    short = short.select("element", F.explode(partners).alias("in_largest"), *(F.col(c).alias(f"{c}_a") for c in ("id", "class", "n", "before")))
+    long = rare.select("element", "in_largest", *(F.col(c).alias(f"{c}_b") for c in ("id", "class", "n", "before")))
+    needed = F.expr(f"{least / 2!r}D * (n_a + n_b) - 1e-6D")
+    pairs = short.join(long, ["element", "in_largest"]).where("class_a != class_b AND n_a <= n_b")
+    pairs = pairs.where(F.least(F.expr("n_a - before_a"), F.expr("n_b - before_b")) >= needed)
+    return pairs.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
+
+
 def near_duplicates(
     docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", similarity: float = 0.8, by_count: bool = False, bands: int = 20, width: int = 5
 ) -> DataFrame:
@@ -145,9 +215,11 @@ def near_duplicates(
 
     Equal texts are compared once.  In each band's group of texts, all are
     compared with the one that has most company over all bands, and, where that
-    leaves them apart, with one drawn by lot for each band.  So the work grows
-    with a group, not with its square.  With 20 bands of 5 coordinates, two
-    texts of similarity 0.8 share a group with a chance of 99.96 %.
+    leaves them apart, with one drawn by lot for each band.  Texts of groups
+    that are still in several classes are compared with all texts outside
+    their class that share one of their rarest shingles, which every similar
+    text does.  With 20 bands of 5 coordinates, two texts of similarity 0.8
+    share a group with a chance of 99.96 %.
     """
     own = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     keys = T.StructType([T.StructField("keys", T.ArrayType(T.LongType()))])
@@ -172,6 +244,18 @@ def near_duplicates(
     apart = saved(apart.select("a", "b").join(led, ["a", "b"], "left_anti"), "pairs-apart")
     if apart.limit(1).count():
         more = _linked(apart, texts, similarity, by_count)
+        if more.limit(1).count():
+            links = links.union(more)
+            labels = connected(links)
+
+    grouped = members.where("size > 2").join(labels.withColumnRenamed("id", "text_id"), "text_id", "left")
+    grouped = grouped.select("key", F.col("text_id").alias("id"), F.coalesce("label", "text_id").alias("class"))
+    mixed = grouped.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
+    mixed = saved(grouped.join(mixed, "key", "left_semi").select("id", "class").distinct(), "texts-apart")
+    if mixed.limit(1).count():
+        compared = led.union(apart).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        rest = _pairs_by_rarest(texts.select("id", "text").join(mixed, "id"), similarity, by_count).join(compared, ["a", "b"], "left_anti")
+        more = _linked(saved(rest, "pairs-by-rarest"), texts, similarity, by_count)
         if more.limit(1).count():
             labels = connected(links.union(more))
     classes = copies.select("copy", "text_id").join(labels.withColumnRenamed("id", "text_id"), "text_id", "left")
