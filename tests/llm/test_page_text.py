@@ -32,3 +32,10 @@ def test_site_template(spark):
     assert all(texts[i] == f"Quoted by all Own {i}" for i in range(8, 16))
     assert texts[20] == "All about cats Story 0 Made with care" and texts[21] == "All about cats Story 1 Made with care" and texts[22] == ""
     assert extract_texts(df.limit(0)).count() == 0
+
+
+def test_copies_of_a_page_are_no_template(spark):
+    page = "<body><div>Site name</div><p>{}</p></body>"
+    rows = [(f"http://a.example/{i}", page.format("Copied story" if i < 9 else f"Story {i}")) for i in range(15)]
+    texts = {r.url: r.text for r in extract_texts(spark.createDataFrame(rows, "url string, html string")).collect()}
+    assert texts == {url: "Copied story" if i < 9 else f"Story {i}" for i, (url, _) in enumerate(rows)}

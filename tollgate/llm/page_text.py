@@ -159,13 +159,18 @@ def site_templates(pages: DataFrame, least_pages: int = 5, least_share: float =
     """The hashes of each host's template: subtrees on at least so many of its pages, and such a share of them.
 
     ``pages`` has the columns host and html.  The share bounds how long a
-    host's list can get, however many pages it has.
+    host's list can get, however many pages it has.  Pages of a host with the
+    same text count once, or the story of a page with copies would be template.
     """
-    keys = T.StructType([T.StructField("keys", T.ArrayType(T.LongType()))])
-    signed = lambda found: np.array(sorted(found), np.uint64).astype(np.int64).tolist()
-    found = map_texts(pages.where("host != ''"), "html", keys, lambda b: {
-        "keys": [signed(_walk(h, frozenset())[1]) for h in b.column("html").to_pylist()]}, keep_text=False)
-    found = saved(found, "page-subtrees")
+    added = T.StructType([T.StructField("content", T.LongType()), T.StructField("keys", T.ArrayType(T.LongType()))])
+    signed = lambda found: np.array(found, np.uint64).astype(np.int64).tolist()
+
+    def subtrees(batch: pa.RecordBatch) -> dict[str, object]:
+        walked = [_walk(h, frozenset()) for h in batch.column("html").to_pylist()]
+        return {"content": signed([xxhash.xxh3_64_intdigest(text.encode()) for text, _ in walked]), "keys": [signed(sorted(keys)) for _, keys in walked]}
+
+    found = map_texts(pages.where("host != ''"), "html", added, subtrees, keep_text=False)
+    found = saved(found.dropDuplicates(["host", "content"]), "page-subtrees")
     on_pages = found.select("host", F.explode("keys").alias("key")).groupBy("host", "key").count()
     sizes = found.groupBy("host").agg(F.count("*").alias("pages"))
     common = on_pages.join(sizes, "host").where((F.col("count") >= least_pages) & (F.col("count") >= least_share * F.col("pages")))
@@ -178,7 +183,7 @@ def extract_texts(pages: DataFrame, url: str = "url", html: str = "html") -> Dat
     White space within a block becomes one space, and blocks are joined by one
     space, in the order of the page.  Null and empty pages, and pages without
     main text, give an empty text.  Pages without a host have no template.
-    Pages that repeat count each.
+    Pages that repeat get a row each, but count once for the template.
     """
     hosted = pages.drop("text").withColumn("_host", F.lower(F.coalesce(F.regexp_extract(url, _HOST, 1), F.lit(""))))
     templates = saved(site_templates(hosted.select(F.col("_host").alias("host"), F.col(html).alias("html"))), "site-templates")
