@@ -39,3 +39,9 @@ def test_copies_of_a_page_are_no_template(spark):
     rows = [(f"http://a.example/{i}", page.format("Copied story" if i < 9 else f"Story {i}")) for i in range(15)]
     texts = {r.url: r.text for r in extract_texts(spark.createDataFrame(rows, "url string, html string")).collect()}
     assert texts == {url: "Copied story" if i < 9 else f"Story {i}" for i, (url, _) in enumerate(rows)}
+
+
+def test_template_of_a_section_on_a_large_site(spark):
+    rows = [(f"http://a.example/{i}", f"<body>{'<div>Section menu</div>' if i < 6 else ''}<p>Story {i}</p></body>") for i in range(200)]
+    texts = {r.url: r.text for r in extract_texts(spark.createDataFrame(rows, "url string, html string")).collect()}
+    assert texts == {url: f"Story {i}" for i, (url, _) in enumerate(rows)}

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tollgate.llm.tables import map_texts, read, saved
+from tollgate.llm.tables import map_texts, perhaps_in, read, saved
 
 #: Elements that never hold article text.
 DROPPED = frozenset("script style noscript template nav footer aside form button select textarea iframe object svg canvas title menu dialog".split())
@@ -155,12 +155,14 @@ def _walk(html: str | None, template: frozenset[int]) -> tuple[str, set[int]]:
     return " ".join("".join(text).split()), could_be
 
 
-def site_templates(pages: DataFrame, least_pages: int = 5, least_share: float = 0.1) -> DataFrame:
-    """The hashes of each host's template: subtrees on at least so many of its pages, and such a share of them.
+def site_templates(pages: DataFrame, least_pages: int = 5, salts: int = 16) -> DataFrame:
+    """(host, page, template): the hashes of each page's subtrees that are on at least so many pages of its host.
 
-    ``pages`` has the columns host and html.  The share bounds how long a
-    host's list can get, however many pages it has.  Pages of a host with the
+    ``pages`` has the columns host, page and html, where page is a hash of the
+    html.  Pages without such subtrees are left out.  Pages of a host with the
     same text count once, or the story of a page with copies would be template.
+    A page gets only what it holds itself, so a host's template can be of any
+    length; ``salts`` parts share the pages of one common subtree.
     """
     added = T.StructType([T.StructField("content", T.LongType()), T.StructField("keys", T.ArrayType(T.LongType()))])
     signed = lambda found: np.array(found, np.uint64).astype(np.int64).tolist()
@@ -170,11 +172,12 @@ def site_templates(pages: DataFrame, least_pages: int = 5, least_share: float =
         return {"content": signed([xxhash.xxh3_64_intdigest(text.encode()) for text, _ in walked]), "keys": [signed(sorted(keys)) for _, keys in walked]}
 
     found = map_texts(pages.where("host != ''"), "html", added, subtrees, keep_text=False)
-    found = saved(found.dropDuplicates(["host", "content"]), "page-subtrees")
-    on_pages = found.select("host", F.explode("keys").alias("key")).groupBy("host", "key").count()
-    sizes = found.groupBy("host").agg(F.count("*").alias("pages"))
-    common = on_pages.join(sizes, "host").where((F.col("count") >= least_pages) & (F.col("count") >= least_share * F.col("pages")))
-    return common.groupBy("host").agg(F.collect_list("key").alias("template"))
+    found = saved(found.dropDuplicates(["host", "page"]), "page-subtrees")
+    different = found.dropDuplicates(["host", "content"]).select("host", F.explode("keys").alias("key"))
+    common = different.groupBy("host", "key").count().where(F.col("count") >= least_pages)
+    common = common.select("host", "key", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"))
+    own = found.select("host", "page", F.pmod(F.xxhash64("page"), F.lit(salts)).cast("int").alias("salt"), F.explode("keys").alias("key"))
+    return own.join(common, ["host", "key", "salt"]).groupBy("host", "page").agg(F.collect_list("key").alias("template"))
 
 
 def extract_texts(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
@@ -186,15 +189,20 @@ def extract_texts(pages: DataFrame, url: str = "url", html: str = "html") -> Dat
     Pages that repeat get a row each, but count once for the template.
     """
     hosted = pages.drop("text").withColumn("_host", F.lower(F.coalesce(F.regexp_extract(url, _HOST, 1), F.lit(""))))
-    templates = saved(site_templates(hosted.select(F.col("_host").alias("host"), F.col(html).alias("html"))), "site-templates")
-    known = hosted.join(templates.withColumnsRenamed({"host": "_host", "template": "_template"}), "_host", "left")
+    hosted = hosted.withColumn("_page", F.md5(F.coalesce(html, F.lit("")).cast("binary")))
+    templates = saved(site_templates(hosted.select(F.col("_host").alias("host"), F.col("_page").alias("page"), F.col(html).alias("html"))), "site-templates")
+    templates = templates.withColumnsRenamed({"host": "_host", "page": "_page", "template": "_template"})
+    doubtful = perhaps_in(templates, "_page")("_page")
+    known = hosted.where(doubtful).join(templates, ["_host", "_page"], "left")
+    known = known.unionByName(hosted.where(~doubtful).withColumn("_template", F.lit(None).cast("array<bigint>")))
+    known = known.select(*hosted.columns, "_template")
     text = T.StructType([T.StructField("text", T.StringType())])
 
     def extract(batch: pa.RecordBatch) -> dict[str, object]:
         template = [frozenset(np.array(t or [], np.int64).astype(np.uint64).tolist()) for t in batch.column("_template").to_pylist()]
         return {"text": [_walk(h, t)[0] for h, t in zip(batch.column(html).to_pylist(), template)]}
 
-    return map_texts(known, html, text, extract).drop("_host", "_template")
+    return map_texts(known, html, text, extract).drop("_host", "_page", "_template")
 
 
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:
