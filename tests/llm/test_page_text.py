@@ -20,6 +20,14 @@ def test_markup():
     assert plain('<article>s</article><article class="teaser">longer one</article>') == "longer one"
 
 
+def test_names_inside_an_article():
+    kept = '<h2 id="social-history">a</h2><section id="search-and-rescue">b</section><section id="related-work">c</section><p class="notice">d</p><h2 id="comments">e</h2>'
+    gone = '<div class="box ad">x</div><div role="navigation">x</div><div class=share>x</div><div id="respond">x</div>'
+    assert plain(f"<article>{kept}{gone}</article>") == "a b c d e"
+    assert plain('<body><h2 id="social-history">a</h2><div class="main-menu">x</div>') == "a"
+    assert len(_walk('<article><ul class="share-buttons"><li>x</ul><ul><li>y</ul></article>', frozenset())[1]) == 1
+
+
 def test_site_template(spark):
     rows = [(i, f"http://Site.example/{i}", f"<body><div><span>All about cats</span></div><p>Story {i}</p><div>Made with care</div></body>", "old") for i in range(8)]
     rows += [(i, f"http://site.example/{i}", f"<article><p>Quoted by all</p><div>Read on!</div>Own {i}</article>", None) for i in range(8, 16)]

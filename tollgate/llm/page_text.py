@@ -7,7 +7,9 @@ by what their tags and attributes say, since their content may differ from
 page to page.
 
 Inside an article, a recurring subtree is template only if it is a container:
-a paragraph, heading or list that several articles quote is text.
+a paragraph, heading or list that several articles quote is text.  Lists whose
+attributes hint at menus or buttons are template too if they recur.  Single
+words in attributes drop nothing there, since ids are often made from headings.
 """
 
 from __future__ import annotations
@@ -31,6 +33,12 @@ MARKS = frozenset(
     "ad ads advert adverts advertisement advertising sponsored sponsor promo banner menu nav navbar navigation breadcrumb breadcrumbs sidebar "
     "complementary contentinfo footer header masthead cookie cookies consent gdpr notice popup modal overlay newsletter subscribe share sharing "
     "social related recommended comment comments disqus respond replies search toolbar skip hidden".split())
+#: Of these, classes that text inside an article can have too.
+_TEXT_CLASSES = frozenset("notice header search social".split())
+#: Whole ids that mark an element inside an article; other ids may be made from headings.
+_INNER_IDS = frozenset("comments respond disqus_thread".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_LISTS = frozenset("ul ol dl table".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = frozenset(("script", "style", "textarea", "title"))
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -40,7 +48,7 @@ _CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "
 _FENCES = frozenset("html body article main section div table ul ol dl td th blockquote aside nav footer header form".split())
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|[^<]++|</?[a-zA-Z][^>]*(?:>|\Z)|<""", re.S)
-_MARKED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+_MARKED = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)(?:hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|style\s*=\s*["'][^"']*display\s*:\s*none)""", re.I)
 _MAIN = re.compile(r"""(?:^|\s)(?:role\s*=\s*["']?main|itemprop\s*=\s*["']?articleBody)\b""", re.I)
 _HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)"
@@ -59,8 +67,24 @@ class Element:
             return True
         if not self.attributes or self.tag in ("html", "body", "article", "main") and "comment" not in self.attributes:
             return False
-        marks = (m.lower() for value in _MARKED.findall(self.attributes) for m in re.findall(r"[A-Za-z]+", value))
-        return not MARKS.isdisjoint(marks) or bool(_HIDDEN.search(self.attributes))
+        marked = self.named() if in_article or self.tag in _HEADINGS else self.hinted()
+        return marked or bool(_HIDDEN.search(self.attributes))
+
+    def named(self) -> bool:
+        """Whether a whole class, role or id marks it as no part of the article."""
+        for kind, value in _MARKED.findall(self.attributes):
+            names, kind = value.strip("\"'").lower().split(), kind.lower()
+            if kind == "id":
+                marks = frozenset() if self.tag in _PROSE else _INNER_IDS
+            else:
+                marks = MARKS - _TEXT_CLASSES if kind == "class" else MARKS
+            if not marks.isdisjoint(names):
+                return True
+        return False
+
+    def hinted(self) -> bool:
+        """Whether any word of a class, role or id does."""
+        return not MARKS.isdisjoint(m.lower() for _, value in _MARKED.findall(self.attributes) for m in re.findall(r"[A-Za-z]+", value))
 
 
 def parse(html: str) -> Element:
@@ -146,7 +170,7 @@ def _walk(html: str | None, template: frozenset[int]) -> tuple[str, set[int]]:
         if e is not article and e is not root:
             if e.dropped(article is not None):
                 continue
-            if e.size and e.tag not in ("html", "body") and not (article and e.tag in _PROSE):
+            if e.size and e.tag not in ("html", "body") and not (article and e.tag in _PROSE and not (e.tag in _LISTS and e.hinted())):
                 could_be.add(e.key)
                 if e.key in template:
                     continue
