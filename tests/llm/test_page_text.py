@@ -28,6 +28,13 @@ def test_names_inside_an_article():
     assert len(_walk('<article><ul class="share-buttons"><li>x</ul><ul><li>y</ul></article>', frozenset())[1]) == 1
 
 
+def test_several_articles():
+    page = "<main><h1>Live</h1><article>first <article>inner</article></article><div><article>the second one</article></div>{}<article>third</article></main>"
+    extra = '<article class="card teaser">t</article><article class="related">r</article><article class="comment">c</article>'
+    assert plain(page.format(extra)) == "first inner the second one third"
+    assert plain("<div role=main>a</div><div role=main>b c</div>") == "a b c"
+
+
 def test_site_template(spark):
     rows = [(i, f"http://Site.example/{i}", f"<body><div><span>All about cats</span></div><p>Story {i}</p><div>Made with care</div></body>", "old") for i in range(8)]
     rows += [(i, f"http://site.example/{i}", f"<article><p>Quoted by all</p><div>Read on!</div>Own {i}</article>", None) for i in range(8, 16)]

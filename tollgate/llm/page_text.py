@@ -51,6 +51,7 @@ _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/
 _MARKED = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)(?:hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|style\s*=\s*["'][^"']*display\s*:\s*none)""", re.I)
 _MAIN = re.compile(r"""(?:^|\s)(?:role\s*=\s*["']?main|itemprop\s*=\s*["']?articleBody)\b""", re.I)
+_TEASER = re.compile(r"""\bteasers?\b|(?<![^\s"'])(?:related|recommended|promo|sponsored|ad)(?![^\s"'])""", re.I)
 _HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)"
 
 
@@ -82,6 +83,10 @@ class Element:
                 return True
         return False
 
+    def teaser(self) -> bool:
+        """Whether a class marks an article as one that only points to another page."""
+        return any(kind.lower() == "class" and _TEASER.search(value) for kind, value in _MARKED.findall(self.attributes))
+
     def hinted(self) -> bool:
         """Whether any word of a class, role or id does."""
         return not MARKS.isdisjoint(m.lower() for _, value in _MARKED.findall(self.attributes) for m in re.findall(r"[A-Za-z]+", value))
@@ -143,34 +148,44 @@ def _measure(element: Element) -> None:
         e.key = own.intdigest()
 
 
-def _article(root: Element) -> Element | None:
-    """The element that holds the article, if the page says so: the one with most text."""
-    found, todo = {"article": [], "main": []}, [root]
+def _articles(root: Element) -> list[Element]:
+    """The outermost elements that hold articles, in page order, if the page says so.
+
+    Teasers are left out, unless the longest article is marked as one: then the
+    mark says nothing about the page, and that article is its text.
+    """
+    found, todo = {"article": [], "main": []}, [(root, False)]
     while todo:
-        e = todo.pop()
-        kind = "main" if e.tag == "main" or e.attributes and _MAIN.search(e.attributes) else e.tag
-        if kind in found:
-            found[kind].append(e)
-        todo += [c for c in reversed(e.children) if type(c) is Element and not c.dropped(False)]
-    return max(found["article"] or found["main"], key=lambda e: e.size, default=None)
+        e, in_main = todo.pop()
+        if e.tag == "article":
+            found["article"].append(e)
+            continue
+        if not in_main and (e.tag == "main" or e.attributes and _MAIN.search(e.attributes)):
+            found["main"].append(e)
+            in_main = True
+        todo += [(c, in_main) for c in reversed(e.children) if type(c) is Element and not c.dropped(False)]
+    articles = found["article"] or found["main"]
+    longest = max(articles, key=lambda e: e.size, default=None)
+    return [longest] if longest and longest.teaser() else [e for e in articles if not e.teaser()]
 
 
 def _walk(html: str | None, template: frozenset[int]) -> tuple[str, set[int]]:
     """The main text of a page without the template, and the subtrees that could be template."""
     root = parse(html or "")
     _measure(root)
-    article = _article(root)
+    articles = _articles(root)
+    tops = {root, *articles}
     text, could_be = [], set()
-    todo: list[Element | str] = [article or root]
+    todo: list[Element | str] = articles[::-1] or [root]
     while todo:
         e = todo.pop()
         if type(e) is str:
             text.append(e)
             continue
-        if e is not article and e is not root:
-            if e.dropped(article is not None):
+        if e not in tops:
+            if e.dropped(bool(articles)):
                 continue
-            if e.size and e.tag not in ("html", "body") and not (article and e.tag in _PROSE and not (e.tag in _LISTS and e.hinted())):
+            if e.size and e.tag not in ("html", "body") and not (articles and e.tag in _PROSE and not (e.tag in _LISTS and e.hinted())):
                 could_be.add(e.key)
                 if e.key in template:
                     continue
