@@ -34,3 +34,10 @@ def test_measures_match_a_plain_count(spark):
     assert kept.columns == df.columns and kept.count() == ledger.where(passes("prose")).count()
     assert rule_ledger(df.limit(0)).count() == 0
     ledger.unpersist()
+
+
+def test_long_texts_repeat_no_windows_by_chance(spark):
+    """The hashes of "w30397979 a b" and "w32224927 a b" differ in their lowest 17 bits only."""
+    text = " ".join(["w30397979 a b", *(f"x{i}" for i in range(70_000)), "w32224927 a b", "end"])
+    ledger = rule_ledger(spark.createDataFrame([(text,), (text + " x7 x8 x9",)], "text string"))
+    assert [r.n_repeat_words for r in ledger.orderBy("n_words").collect()] == [0, 6]

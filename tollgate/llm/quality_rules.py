@@ -43,13 +43,11 @@ def _without(text: str, signs: str) -> Column:
     return F.length(F.translate(text, signs, "")).cast("long")
 
 
-#: Each 3-word window as a number with its hash in the high bits and its place in the low ones, as many as the text needs.
-_WINDOWS = """transform(sequence(0, size(_words) - 3), i ->
-    shiftleft(shiftright(xxhash64(_words[i], _words[i + 1], _words[i + 2]), _bits), _bits) + i)"""
-#: Places of the windows that occur twice or more; in the sorted numbers, equal windows are neighbours.
-_TWICE = """transform(filter(_windows, (w, i) ->
-        shiftright(w, _bits) = shiftright(get(_windows, i - 1), _bits) OR shiftright(w, _bits) = shiftright(get(_windows, i + 1), _bits)),
-    w -> w - shiftleft(shiftright(w, _bits), _bits))"""
+#: Each 3-word window's hash with its place.
+_WINDOWS = "transform(sequence(0, size(_words) - 3), i -> struct(xxhash64(_words[i], _words[i + 1], _words[i + 2]) AS hash, CAST(i AS long) AS place))"
+#: Places of the windows that occur twice or more; once sorted, equal windows are neighbours.
+_TWICE = """transform(
+    filter(_windows, (w, i) -> w.hash = get(_windows, i - 1).hash OR w.hash = get(_windows, i + 1).hash), w -> w.place)"""
 #: How many words the windows at these places cover together.
 _COVERED = "aggregate(transform(_places, (p, i) -> least(3L, coalesce(get(_places, i + 1) - p, 3L))), 0L, (a, b) -> a + b)"
 
@@ -75,9 +73,8 @@ def rule_ledger(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_words": F.size("_words").cast("long"),
         "n_lines": F.size("_lines").cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-        "_bits": F.ceil(F.log2(F.size("_words") + F.lit(2))).cast("int"),
     })
-    none = F.array().cast("array<long>")
+    none = F.array().cast("array<struct<hash: long, place: long>>")
     full = full.withColumn("_windows", F.when(F.size("_words") > 3, F.sort_array(F.expr(_WINDOWS))).otherwise(none))
     full = full.withColumn("_places", F.sort_array(F.expr(_TWICE)))
     full = full.withColumn("n_repeat_words", F.expr(_COVERED))
