@@ -31,6 +31,23 @@ def with_columns(schema: T.StructType, added: T.StructType, without: tuple[str,
     return T.StructType([f for f in schema if f.name not in gone] + list(added))
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """A column name that a table doesn't have yet."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def draws(seed: int, id: str, count: int) -> Column:
+    """Repeatable random numbers below 2**32 for a row: the first groups of eight digits of a hash of seed and id.
+
+    A null id counts as an empty text.
+    """
+    digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col(id).cast("string"), F.lit(""))), 256)
+    return F.array(*[F.conv(F.substring(digest, 8 * k + 1, 8), 16, 10).cast("long") for k in range(count)])
+
+
 def map_texts(
     df: DataFrame, text: str, added: T.StructType, compute: Callable[[pa.RecordBatch], dict[str, object]], keep_text: bool = True
 ) -> DataFrame:
