@@ -9,9 +9,10 @@ import re
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
-from tollgate.llm.importance import document_importance, draw_highest, importance_weights
+from tollgate.llm.importance import document_importance, draw_highest, features, importance_weights
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -60,6 +61,12 @@ def test_matches_a_plain_version(spark, longest, buckets):
     assert {r.doc_id: tuple(r)[2:] for r in rows} == plain(docs, target, longest, buckets, 30) and len(rows) == len(docs)
 
 
+def test_parts_of_longer_columns():
+    texts = pa.array(["AÉx" * 3, "BÖy漢 b", "C漢z"])
+    (found, edges), = features(texts.slice(1), 1, 1 << 32)
+    assert found.tolist() == [zlib.crc32(word.encode()) for word in ("bÖy漢", "b", "c漢z")] and edges.tolist() == [0, 2, 3]
+
+
 def test_ties_nulls_and_no_rows(spark):
     df = spark.createDataFrame([(None, 30, 5), (2, 30, 5), (1, 30, 5), (1, 30, 5), (3, 30, 9), (4, 1, 99)], "doc_id long, n_words long, score long")
     ranks = {(r["rank"], r.doc_id) for r in draw_highest(df, percent=80).collect()}

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tollgate.llm.tables import draws, map_texts, read, unused_name
-from tollgate.llm.wordhash import UNSPACED, text_bytes
+from tollgate.llm.wordhash import UNSPACED, own_texts, text_bytes
 
 #: What begins the prefix, the suffix and the middle.
 MARKERS = ("<P>", "<S>", "<M>")
@@ -103,7 +103,7 @@ def fill_in_middle(
     prefix, suffix, middle = (m.encode() for m in markers)
 
     def rearrange(batch: pa.RecordBatch) -> dict[str, object]:
-        texts = pc.fill_null(batch.column(text).cast(pa.large_string()), "")
+        texts = own_texts(batch.column(text))
         random = np.array(batch.column(drawn).flatten().to_numpy(), np.int64).reshape(-1, 4)
         count, start, one, two, end, n_prefix, n_middle = _cut(texts, random, unit)
         marked = reduce(pc.or_, [pc.match_substring(texts, m) for m in markers]).to_numpy(zero_copy_only=False)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tollgate.llm.tables import draws, map_texts, read, saved, unused_name
-from tollgate.llm.wordhash import slices
+from tollgate.llm.wordhash import own_texts, slices
 
 #: What separates words: everything in ASCII but digits and letters, once letters are in lower case.
 _GAPS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -41,8 +41,7 @@ def _segment_sums(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
 
 def features(texts: pa.Array, longest: int, buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For runs of 1 to ``longest`` words: the bucket of every run, and where each text's runs begin and end."""
-    lower = pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
-    split = pc.split_pattern_regex(lower, pattern=_GAPS)
+    split = pc.split_pattern_regex(pc.ascii_lower(own_texts(texts)), pattern=_GAPS)
     words, rows = pc.list_flatten(split), pc.list_parent_indices(split)
     some = pc.not_equal(words, "")
     coded, rows = pc.dictionary_encode(words.filter(some)), rows.filter(some).to_numpy()

@@ -57,6 +57,15 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return offsets - offsets[0], data[offsets[0] : offsets[-1]]
 
 
+def own_texts(column: pa.Array | pa.ChunkedArray) -> pa.Array:
+    """A text column that shares no buffer with a longer one, with empty texts for nulls.
+
+    Arrow's ``ascii_lower`` cuts texts at wrong places in parts of longer columns.
+    """
+    offsets, data = text_bytes(column)
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(np.ascontiguousarray(offsets)), pa.py_buffer(np.ascontiguousarray(data)))
+
+
 def slices(batch: pa.RecordBatch, column: str, most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Consecutive parts of a batch with at most ``most`` bytes of text each, or one row."""
     offsets, _ = text_bytes(batch.column(column))
