@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import random
+
+import pytest
+
 from tollgate.llm.page_text import _walk, extract_texts
 
 plain = lambda html: _walk(html, frozenset())[0]
@@ -60,3 +64,34 @@ def test_template_of_a_section_on_a_large_site(spark):
     rows = [(f"http://a.example/{i}", f"<body>{'<div>Section menu</div>' if i < 6 else ''}<p>Story {i}</p></body>") for i in range(200)]
     texts = {r.url: r.text for r in extract_texts(spark.createDataFrame(rows, "url string, html string")).collect()}
     assert texts == {url: f"Story {i}" for i, (url, _) in enumerate(rows)}
+
+
+def test_sentences_stay_whole_on_pages_without_an_article(spark):
+    page = "<body><div class='content has-sidebar'><h2>Background</h2><p>The <b>president</b> flew to <a href='/l'>London</a> {}</p></div><ul><li><a>Home</a><li><a>News</a></ul></body>"
+    rows = [(f"http://a.example/{i}", page.format(i), "x") for i in range(6)]
+    got = extract_texts(spark.createDataFrame(rows, "url string, html string, host string")).collect()
+    assert {r.url: r.text for r in got} == {url: f"Background The president flew to London {i}" for i, (url, _, _) in enumerate(rows)}
+
+
+KEPT = {
+    "<h2 id='related-work'>{}</h2>": "{}", "<p>{} <b>and</b> <a href='/x'>more</a></p>": "{} and more", "<section id='comments-on-tax'><p>{}</p></section>": "{}",
+    "<blockquote class=quote>{}</blockquote>": "{}", "<ul><li>{}<li>two</ul>": "{} two", "<div class='ad-free text'>{}</div>": "{}", "<p class='comment-text'>{} &amp; co</p>": "{} & co"}
+GONE = ["ad-slot", "comment-list", "comments-area", "share-buttons", "related-posts", "newsletter-signup", "cookie-banner", "advert-box", "ad", "post-comments"]
+
+
+@pytest.mark.parametrize("around", ["<body>{}</body>", "<body><nav>menu</nav><article>{}</article><footer>f</footer></body>", "<body><main>{}</main></body>"])
+def test_pages_put_together_from_known_blocks(around):
+    """What belongs to the text is known for each block, so the whole text is too."""
+    rnd = random.Random(2)
+    for k in range(60):
+        blocks, text = [], []
+        for j in range(rnd.randrange(12)):
+            if rnd.random() < .5:
+                blocks.append(f"<{(tag := rnd.choice(['div', 'section']))} class='box {rnd.choice(GONE)}'><p>unwanted {j}</p></{tag}>")
+            else:
+                html, plainly = rnd.choice(list(KEPT.items()))
+                if around.startswith("<body>{") and ("id=" in html or "comment-" in html):
+                    continue  # outside articles, single words count in every attribute
+                blocks.append(html.format(f"word {k} {j}"))
+                text.append(plainly.format(f"word {k} {j}"))
+        assert plain(around.format("\n".join(blocks))) == " ".join(text)

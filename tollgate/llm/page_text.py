@@ -6,10 +6,11 @@ template and are left out.  Menus, adverts, scripts and the like are left out
 by what their tags and attributes say, since their content may differ from
 page to page.
 
-Inside an article, a recurring subtree is template only if it is a container:
-a paragraph, heading or list that several articles quote is text.  Lists whose
-attributes hint at menus or buttons are template too if they recur.  Single
-words in attributes drop nothing there, since ids are often made from headings.
+A recurring subtree is template only if it is a container: a paragraph, heading
+or list that several pages quote is text, and so is any part of a sentence.
+Lists that hold nothing but links, or whose attributes hint at menus or buttons,
+are template too if they recur.  Single words in ids drop nothing inside an
+article, since ids are often made from headings.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tollgate.llm.tables import map_texts, perhaps_in, read, saved
+from tollgate.llm.tables import map_texts, perhaps_in, read, saved, unused_name
 
 #: Elements that never hold article text.
 DROPPED = frozenset("script style noscript template nav footer aside form button select textarea iframe object svg canvas title menu dialog".split())
@@ -37,6 +38,12 @@ MARKS = frozenset(
 _TEXT_CLASSES = frozenset("notice header search social".split())
 #: Whole ids that mark an element inside an article; other ids may be made from headings.
 _INNER_IDS = frozenset("comments respond disqus_thread".split())
+#: Words that mark a container inside an article even as one part of its class, as in "ad-slot" or "comment-list".
+_PARTS = frozenset(
+    "ad ads advert adverts advertisement advertising sponsored promo comment comments disqus respond replies share sharing related recommended "
+    "newsletter subscribe cookie cookies consent gdpr popup sidebar nav navigation breadcrumb breadcrumbs".split())
+#: Words that turn a mark in the same class around, as in "has-sidebar" or "ad-free".
+_TURNED = frozenset("no non not has have with without free".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _LISTS = frozenset("ul ol dl table".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -58,10 +65,10 @@ _HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)"
 class Element:
     """An element with its children, which are elements and pieces of text."""
 
-    __slots__ = ("tag", "attributes", "children", "key", "size")
+    __slots__ = ("tag", "attributes", "children", "key", "size", "linked")
 
     def __init__(self, tag: str, attributes: str = ""):
-        self.tag, self.attributes, self.children, self.key, self.size = tag, attributes, [], 0, 0
+        self.tag, self.attributes, self.children, self.key, self.size, self.linked = tag, attributes, [], 0, 0, 0
 
     def dropped(self, in_article: bool) -> bool:
         if self.tag in DROPPED or self.tag == "header" and not in_article:
@@ -81,6 +88,8 @@ class Element:
                 marks = MARKS - _TEXT_CLASSES if kind == "class" else MARKS
             if not marks.isdisjoint(names):
                 return True
+            if kind == "class" and self.tag not in _PROSE and _marked_by(names, _PARTS):
+                return True
         return False
 
     def teaser(self) -> bool:
@@ -89,7 +98,19 @@ class Element:
 
     def hinted(self) -> bool:
         """Whether any word of a class, role or id does."""
-        return not MARKS.isdisjoint(m.lower() for _, value in _MARKED.findall(self.attributes) for m in re.findall(r"[A-Za-z]+", value))
+        return any(_marked_by(value.lower().split(), MARKS) for _, value in _MARKED.findall(self.attributes))
+
+    def repeatable(self) -> bool:
+        """Whether it is template if it recurs: a container, or a list that reads like a menu."""
+        if self.tag in _LISTS:
+            return self.linked == self.size or self.hinted()
+        return self.tag not in _PROSE and self.tag not in ("html", "body")
+
+
+def _marked_by(names: list[str], marks: frozenset[str]) -> bool:
+    """Whether a word within one of the names is a mark that no other word of the name turns around."""
+    parts = (re.findall("[a-z]+", name) for name in names)
+    return any(not marks.isdisjoint(words) and _TURNED.isdisjoint(words) for words in parts)
 
 
 def parse(html: str) -> Element:
@@ -131,7 +152,7 @@ def parse(html: str) -> Element:
 
 
 def _measure(element: Element) -> None:
-    """Give every element a hash of its subtree and the length of its text; children before parents."""
+    """Give every element a hash of its subtree and the length of its text, also of that within links; children before parents."""
     order = [element]
     for e in order:
         order += [c for c in e.children if type(c) is Element]
@@ -141,11 +162,14 @@ def _measure(element: Element) -> None:
             if type(c) is Element:
                 own.update(c.key.to_bytes(8, "little"))
                 e.size += c.size
+                e.linked += c.linked
             else:
                 text = " ".join(c.split())
                 own.update(text.encode() + b"\0")
                 e.size += len(text)
         e.key = own.intdigest()
+        if e.tag == "a":
+            e.linked = e.size
 
 
 def _articles(root: Element) -> list[Element]:
@@ -185,7 +209,7 @@ def _walk(html: str | None, template: frozenset[int]) -> tuple[str, set[int]]:
         if e not in tops:
             if e.dropped(bool(articles)):
                 continue
-            if e.size and e.tag not in ("html", "body") and not (articles and e.tag in _PROSE and not (e.tag in _LISTS and e.hinted())):
+            if e.size and e.repeatable():
                 could_be.add(e.key)
                 if e.key in template:
                     continue
@@ -227,21 +251,22 @@ def extract_texts(pages: DataFrame, url: str = "url", html: str = "html") -> Dat
     main text, give an empty text.  Pages without a host have no template.
     Pages that repeat get a row each, but count once for the template.
     """
-    hosted = pages.drop("text").withColumn("_host", F.lower(F.coalesce(F.regexp_extract(url, _HOST, 1), F.lit(""))))
-    hosted = hosted.withColumn("_page", F.md5(F.coalesce(html, F.lit("")).cast("binary")))
-    templates = saved(site_templates(hosted.select(F.col("_host").alias("host"), F.col("_page").alias("page"), F.col(html).alias("html"))), "site-templates")
-    templates = templates.withColumnsRenamed({"host": "_host", "page": "_page", "template": "_template"})
-    doubtful = perhaps_in(templates, "_page")("_page")
-    known = hosted.where(doubtful).join(templates, ["_host", "_page"], "left")
-    known = known.unionByName(hosted.where(~doubtful).withColumn("_template", F.lit(None).cast("array<bigint>")))
-    known = known.select(*hosted.columns, "_template")
+    host, page, found = (unused_name(pages, name) for name in ("host", "page", "template"))
+    hosted = pages.drop("text").withColumn(host, F.lower(F.coalesce(F.regexp_extract(url, _HOST, 1), F.lit(""))))
+    hosted = hosted.withColumn(page, F.md5(F.coalesce(html, F.lit("")).cast("binary")))
+    templates = saved(site_templates(hosted.select(F.col(host).alias("host"), F.col(page).alias("page"), F.col(html).alias("html"))), "site-templates")
+    templates = templates.withColumnsRenamed({"host": host, "page": page, "template": found})
+    doubtful = perhaps_in(templates, page)(page)
+    known = hosted.where(doubtful).join(templates, [host, page], "left")
+    known = known.unionByName(hosted.where(~doubtful).withColumn(found, F.lit(None).cast("array<bigint>")))
+    known = known.select(*hosted.columns, found)
     text = T.StructType([T.StructField("text", T.StringType())])
 
     def extract(batch: pa.RecordBatch) -> dict[str, object]:
-        template = [frozenset(np.array(t or [], np.int64).astype(np.uint64).tolist()) for t in batch.column("_template").to_pylist()]
+        template = [frozenset(np.array(t or [], np.int64).astype(np.uint64).tolist()) for t in batch.column(found).to_pylist()]
         return {"text": [_walk(h, t)[0] for h, t in zip(batch.column(html).to_pylist(), template)]}
 
-    return map_texts(known, html, text, extract).drop("_host", "_page", "_template")
+    return map_texts(known, html, text, extract).drop(host, page, found)
 
 
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:
