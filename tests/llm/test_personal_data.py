@@ -61,3 +61,10 @@ def test_documents_report_what_they_hold(spark, tmp_out):
     assert got[1].base_sha256 == hashlib.sha256(got[1].spans.encode()).hexdigest()
     assert got[3].spans == "card:5:24,secret:35:43"
     assert got[3].base_sha256 == hashlib.sha256(b"card:5:24").hexdigest()
+
+
+def test_very_long_numbers_and_logins():
+    """The login is made up for the test."""
+    assert spans_of("0" * 5000 + ".1.1.1") == [("ip", 0, 5006)] and spans_of("1" * 5000 + ".1.1.1") == []
+    login = "user:" + "~t0ken" * 50
+    assert ("login", 8, 8 + len(login)) in spans_of(f"https://{login}@host.example/path")

@@ -35,7 +35,7 @@ _IP = re.compile(r"[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"[\s:=]{0,4}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})(?![A-Za-z0-9])")
-_USER = re.compile(r"://([^\s/@:]{1,256}(?::[^\s/@]{0,256})?)@[A-Za-z0-9]")
+_USER = re.compile(r"://([^\s/@:]++(?::[^\s/@]*+)?)@[A-Za-z0-9]")
 _SECRET = re.compile(r"[\"']?\s{0,3}[=:]\s{0,3}[\"']?([^\s\"']{4,})")
 
 
@@ -70,7 +70,7 @@ def _expand(text: str) -> Iterator[tuple[int, int, int]]:
         if anchor == "0":
             if at >= ip and (at == 0 or text[at - 1] not in _DIGITS) and (m := _IP.match(text, at)):
                 ip = m.end()
-                if all(len(part.lstrip("0")) < 4 and int(part) < 256 for part in m[0].split(".")):
+                if all(len(part) < 4 and int(part or 0) < 256 for part in (p.lstrip("0") for p in m[0].split("."))):
                     yield 1, at, ip
             if at >= card and (m := _CARD.match(text, at)):
                 card = m.end()
