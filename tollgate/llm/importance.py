@@ -147,4 +147,4 @@ def document_importance(spark: SparkSession, tables: str) -> DataFrame:
     """How much every document resembles the benchmark, and which tenth of them is drawn."""
     docs, target = (read(spark, tables, name) for name in ("documents", "benchmark"))
     weighed = importance_weights(docs.select("doc_id", "text"), target.select("text"))
-    return draw_highest(weighed).select("doc_id", "n_features", "weight", "score", "rank")
+    return draw_highest(saved(weighed, "importance-weights")).select("doc_id", "n_features", "weight", "score", "rank")
