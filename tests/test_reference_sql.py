@@ -6,7 +6,7 @@ import pytest
 
 from tests.conftest import data_dir
 from tests.helpers import duck, same_bag, spark_rows, sql_rows
-from tollgate.operators import economics, flows, ghost, impact, quality, rain, sampling, summary, velocity
+from tollgate.operators import deliveries, economics, effect, flows, ghost, impact, meters, occupancy, quality, rain, sampling, summary, velocity
 from tollgate.plans import jobs
 from tollgate.sources import files as file_src
 from tollgate.sources import tables
@@ -73,6 +73,10 @@ CASES = {
     "od_flows": (jobs.od_flows, flows.OD_FLOWS_SQL),
     "borough_flows": (jobs.borough_flows, flows.BOROUGH_FLOWS_SQL),
     "heavy_hitter_routes": (jobs.heavy_hitter_routes, flows.HEAVY_HITTER_ROUTES_SQL),
+    "peak_taxis_in_zone": (jobs.peak_taxis_in_zone, occupancy.PEAK_TAXIS_IN_ZONE_SQL),
+    "vendor_meter_bias": (jobs.vendor_meter_bias, meters.VENDOR_METER_BIAS_SQL),
+    "toll_effect_estimate": (jobs.toll_effect_estimate, effect.TOLL_EFFECT_ESTIMATE_SQL),
+    "charge_reconciliation": (jobs.charge_reconciliation, deliveries.CHARGE_RECONCILIATION_SQL),
     "stream_ghost_flags": (jobs.stream_ghost_flags, ghost.GHOST_AUDIT_SQL),
 }
 
@@ -86,6 +90,16 @@ def test_matches_reference_sql(spark, scale, name):
     assert ok, msg
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_delivery_profile_matches_reference_sql(spark, scale):
+    """Compared by key and relative difference, since some means end just where they would be rounded."""
+    root = data_dir(scale)
+    got, want = ({tuple(r)[:3]: list(r)[3:] for r in rows} for rows in (
+        jobs.delivery_profile(spark, root).collect(), duck(root).execute(deliveries.DELIVERY_PROFILE_SQL).fetchall()))
+    assert got.keys() == want.keys()
+    for key, row in want.items():
+        assert got[key] == pytest.approx(row, rel=1e-9, abs=1e-9, nan_ok=True), key
+
 
 def test_reference_columns_match_job_columns(spark):
     """The new building-block jobs name their columns as the reference SQL does."""

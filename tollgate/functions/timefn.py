@@ -25,6 +25,11 @@ def minutes_between(start: Column, end: Column) -> Column:
     return days * F.lit(1440) + hours * F.lit(60) + mins
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """Wall-clock seconds from ``start`` to ``end`` as an exact decimal, fractions kept."""
+    return (end - start).cast("interval second").cast("decimal(18,6)")
+
+
 def filing_year(source_file: Column) -> Column:
     """The folder year of a delivered file: the digits before the first '/'."""
     return F.substring_index(source_file, "/", 1).cast("int")

@@ -9,10 +9,11 @@ rows the same way the Spark readers do.
 from __future__ import annotations
 
 
-def canonical_trips_sql(where: str = "TRUE", keep: tuple[str, ...] = ()) -> str:
+def canonical_trips_sql(where: str = "TRUE", keep: tuple[str, ...] = (), repeats: bool = True) -> str:
     """Both fleets in canonical form; ``where`` filters the raw rows.
 
-    Raw columns named in ``keep`` follow ``source_file``.
+    Raw columns named in ``keep`` follow ``source_file``.  Without ``repeats``,
+    raw rows that agree in every column count once.
     """
     extra = "".join(f", {c}" for c in keep)
     parts = []
@@ -30,7 +31,7 @@ def canonical_trips_sql(where: str = "TRUE", keep: tuple[str, ...] = ()) -> str:
        CAST(total_amount AS DOUBLE) AS total_amount,
        COALESCE(CAST(congestion_surcharge AS DOUBLE), 0.0) AS congestion_surcharge,
        source_file{extra}
-FROM {fleet}_trips WHERE {where}"""
+FROM {f"{fleet}_trips" if repeats else f"(SELECT DISTINCT * FROM {fleet}_trips) d"} WHERE {where}"""
         )
     return "\nUNION ALL\n".join(parts)
 

@@ -7,7 +7,7 @@ plausible: more than 1 whole minute, more than 0.1 miles and under 100 mph.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollgate.config import DEFAULT_CONFIG, AuditConfig
@@ -19,14 +19,16 @@ from tollgate.sources.zones import ZoneSet
 DAY_LABELS = ["Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat"]
 
 
-def plausible(trips_with_metrics: DataFrame, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Rows with minutes > 1, distance > 0.1 and speed < 100 (all strict)."""
+def is_plausible(config: AuditConfig = DEFAULT_CONFIG) -> Column:
+    """Whether a trip with metrics has minutes > 1, distance > 0.1 and speed < 100 (all strict)."""
     m, d = F.col("duration_min"), F.col("trip_distance")
-    return trips_with_metrics.filter(
-        (m > config.plausible_min_minutes)
-        & (d > config.plausible_min_miles)
-        & (d * F.lit(60) / m < config.plausible_max_speed_mph)
-    )
+    long_enough = (m > config.plausible_min_minutes) & (d > config.plausible_min_miles)
+    return long_enough & (F.try_divide(d * F.lit(60), m) < config.plausible_max_speed_mph)
+
+
+def plausible(trips_with_metrics: DataFrame, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The plausible trips."""
+    return trips_with_metrics.filter(is_plausible(config))
 
 
 def speed_population(trips: DataFrame, zone: ZoneSet, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:

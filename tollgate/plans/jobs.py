@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tollgate.config import DEFAULT_CONFIG
-from tollgate.operators import economics, flows, ghost, impact, quality, rain, summary, velocity
-from tollgate.session import fresh_dir
+from tollgate.operators import deliveries, economics, effect, flows, ghost, impact, meters, occupancy, quality, rain, summary, transfers, velocity, waiting
+from tollgate.session import checkpoint_root, fresh_dir
 from tollgate.sinks.files import write_csv, write_csv_split, write_json_record, write_lines
 from tollgate.sources import files as file_src
 from tollgate.sources import weather as weather_src
 from tollgate.sources.results import read_csv, read_json_record
 from tollgate.sources.schemas import AUDIT_LOG, EIGHT, SUMMARY
 from tollgate.sources.tables import TripTables, filed_in, rename_canonical, with_default_surcharge
-from tollgate.sources.zones import known_zones, toll_zone
+from tollgate.sources.zones import ZoneSet, known_zones, toll_zone
 
 C = DEFAULT_CONFIG
 TOLL_YEAR = (C.toll_year,)
@@ -278,8 +278,6 @@ def zone_trip_classes(spark: SparkSession, root: str) -> DataFrame:
 
 def impact_summary(spark: SparkSession, root: str) -> DataFrame:
     """Write the summary record as JSON and return it as read back."""
-    from tollgate.session import checkpoint_root
-
     checkpoint_root(spark)
     t = _load(spark, root)
     out = fresh_dir(spark, "impact_summary")
@@ -329,6 +327,50 @@ def approx_speed_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return velocity.speed_quantiles(_population(spark, root))
 
 
+# Occupancy, meters and the toll's own effect --------------------------------
+
+
+def peak_taxis_in_zone(spark: SparkSession, root: str) -> DataFrame:
+    """The most taxis carrying passengers inside the toll zone at one moment of each day."""
+    t = _load(spark, root)
+    inside = _zone(t).tag(t.without_repeats().trips(), pu_in="pickup_loc", do_in="dropoff_loc").where("pu_in AND do_in")
+    return occupancy.peak_taxis(velocity.plausible(ghost.with_metrics(inside)))
+
+
+def idle_time_by_zone(spark: SparkSession, root: str) -> DataFrame:
+    """How long taxis wait in each zone for their next passenger, and how many leave empty."""
+    checkpoint_root(spark)
+    trips = _load(spark, root).without_repeats().trips()
+    return waiting.idle_times(velocity.plausible(ghost.with_metrics(trips)))
+
+
+def fastest_transfers(spark: SparkSession, root: str) -> DataFrame:
+    """The fastest taxi connection between any two zones in each compared year, direct or through others."""
+    checkpoint_root(spark)
+    t = _load(spark, root)
+    places = ZoneSet.from_lookup(t.zones.where(~F.col("Borough").isin("Unknown", "N/A")), toll_only=False)
+    links = transfers.direct_links(velocity.plausible(ghost.with_metrics(t.trips(years=COMPARED))), places)
+    return transfers.fastest_connections(links.checkpoint())
+
+
+def vendor_meter_bias(spark: SparkSession, root: str) -> DataFrame:
+    """Miles and fares of each vendor's toll-year trips against other vendors' on the same routes."""
+    return meters.vendor_bias(velocity.plausible(ghost.with_metrics(_trips_2025(spark, root))))
+
+
+def toll_effect_estimate(spark: SparkSession, root: str) -> DataFrame:
+    """How far the toll changed trips and speeds into the zone, net of the trend elsewhere."""
+    t = _load(spark, root)
+    return effect.toll_effect(t.trips(), _zone(t))
+
+
+def zone_change_points(spark: SparkSession, root: str) -> DataFrame:
+    """When each zone's share of yellow dropoffs shifted for good, found without the toll date."""
+    checkpoint_root(spark)
+    trips = _load(spark, root).trips(fleets=["yellow"])
+    return effect.change_points(trips.select(F.col("dropoff_loc").alias("location_id"), F.to_date("dropoff_time").alias("date")), "2023-12-04", "2025-11-30")
+
+
 # Demand, tips, rain --------------------------------------------------------
 
 
@@ -465,6 +507,20 @@ def validate_trips(spark: SparkSession, root: str) -> DataFrame:
     return counts
 
 
+def delivery_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Every column of each delivered file beside the fleet's previous file."""
+    return deliveries.with_previous_file(_per_fleet(_load(spark, root), deliveries.column_profile))
+
+
+def charge_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Write the trips whose total isn't the sum of their charges, with the gap; size the gaps per file."""
+    t = _load(spark, root)
+    out = fresh_dir(spark, "charge_reconciliation")
+    for fleet in C.fleets:
+        deliveries.with_gap(t.raw(fleet), fleet).where("gap != 0").write.parquet(f"{out}/mismatched/{fleet}")
+    return _per_fleet(t, lambda raw, fleet: deliveries.reconciled(deliveries.with_gap(raw, fleet), fleet))
+
+
 # Flows ---------------------------------------------------------------------
 
 
@@ -487,8 +543,6 @@ def approx_distinct_routes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def zone_flow_rank(spark: SparkSession, root: str) -> DataFrame:
-    from tollgate.session import checkpoint_root
-
     checkpoint_root(spark)
     t = _load(spark, root)
     return flows.zone_flow_rank(t.trips(years=TOLL_YEAR), t.zones)
@@ -657,8 +711,6 @@ def fare_anomaly_model(spark: SparkSession, root: str) -> DataFrame:
 
 def zone_demand_clusters(spark: SparkSession, root: str) -> DataFrame:
     from tollgate.operators.models import demand_shapes
-    from tollgate.session import checkpoint_root
-
     checkpoint_root(spark)
     t = _load(spark, root)
     return demand_shapes(t.trips(), t.zones)

@@ -8,7 +8,7 @@ Spark pushes into the Parquet scan as row-group filters.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Iterable, Optional
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -134,6 +134,10 @@ class TripTables:
             ),
         )
 
+    def without_repeats(self) -> "TripTables":
+        """The same tables with one row for each set of raw trip records that agree in every column."""
+        return replace(self, yellow=self.yellow.distinct(), green=self.green.distinct())
+
     def raw(self, fleet: str) -> DataFrame:
         return self.yellow if fleet == "yellow" else self.green
 
