@@ -142,3 +142,31 @@ def test_scale_settings_leave_launch_settings_alone(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_reruns_replace_their_output(spark):
+    """Each job has one folder; a second audit writes into the first one's and imputes nothing."""
+    import glob
+
+    from tollgate.session import checkpoint_root
+
+    root, work = data_dir("sf0.001"), f"{checkpoint_root(spark).removeprefix('file:')}/tollgate"
+    folders = lambda: {f for job in ("unify_files", "trip_store", "audit_run") for f in glob.glob(f"{work}/{job}/*")}
+    imputed = lambda: {f: os.path.getmtime(f) for f in glob.glob(f"{work}/audit_run/*/imputed/**/*.parquet", recursive=True)}
+    runs = []
+    for _ in range(2):
+        results = [jobs.unify_files(spark, root), jobs.canonical_trip_store(spark, root), jobs.audit_run(spark, root)]
+        runs.append(([df.count() for df in results], results[2].collect(), folders(), imputed()))
+    assert runs[0] == runs[1] and len(runs[0][3]) > 0
+    assert same(jobs.canonical_trip_store(spark, root), jobs._load(spark, root).trips().select(*store.STORE_COLUMNS))
+
+
+def test_unfinished_shared_store_is_written_anew(spark):
+    root = data_dir("sf0.001")
+    path = store.shared_store(spark, root)
+    marked = os.path.join(path.removeprefix("file:"), "_SUCCESS")
+    os.remove(marked)
+    spark.read.parquet(path).limit(3).write.mode("append").parquet(path)
+    os.remove(marked)
+    assert store.shared_store(spark, root) == path and os.path.exists(marked)
+    assert store.read_store(spark, path).count() == jobs._load(spark, root).trips().count()

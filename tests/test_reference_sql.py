@@ -94,7 +94,7 @@ def test_matches_reference_sql(spark, scale, name):
 def test_delivery_profile_matches_reference_sql(spark, scale):
     """Compared by key and relative difference, since some means end just where they would be rounded."""
     root = data_dir(scale)
-    got, want = ({tuple(r)[:3]: list(r)[3:] for r in rows} for rows in (
+    got, want = ({tuple(r)[:3]: [float("-inf") if x is None else x for x in r[3:]] for r in rows} for rows in (
         jobs.delivery_profile(spark, root).collect(), duck(root).execute(deliveries.DELIVERY_PROFILE_SQL).fetchall()))
     assert got.keys() == want.keys()
     for key, row in want.items():

@@ -14,13 +14,13 @@ from pyspark.sql import types as T
 
 from tollgate.config import DEFAULT_CONFIG
 from tollgate.operators import deliveries, economics, effect, flows, ghost, impact, meters, occupancy, quality, rain, summary, transfers, velocity, waiting
-from tollgate.session import checkpoint_root, fresh_dir
+from tollgate.session import checkpoint_root, fresh_dir, lasting_dir, table_version
 from tollgate.sinks.files import write_csv, write_csv_split, write_json_record, write_lines
 from tollgate.sources import files as file_src
 from tollgate.sources import weather as weather_src
 from tollgate.sources.results import read_csv, read_json_record
 from tollgate.sources.schemas import AUDIT_LOG, EIGHT, SUMMARY
-from tollgate.sources.tables import TripTables, filed_in, rename_canonical, with_default_surcharge
+from tollgate.sources.tables import TripTables, filed_in, rename_canonical, table_path, with_default_surcharge
 from tollgate.sources.zones import ZoneSet, known_zones, toll_zone
 
 C = DEFAULT_CONFIG
@@ -576,20 +576,15 @@ def impute_month(spark: SparkSession, root: str) -> DataFrame:
 def unify_files(spark: SparkSession, root: str) -> DataFrame:
     """Write one unified canonical table per fleet and filing year; return them read back.
 
-    Outputs are Parquet folders ``{fleet}/{year}`` under a fresh run folder,
-    replaced on rerun; their row counts go to ``row_counts`` beside them.
+    Outputs are Parquet folders by fleet and year in one lasting folder per
+    tables folder, so a rerun replaces them; their row counts go to
+    ``row_counts`` beside them.
     """
     from tollgate.sources.schemas import CANONICAL_EIGHT
-    from pyspark.sql import types as T
 
-    out = fresh_dir(spark, "unify_files")
+    out = lasting_dir(spark, "unify_files", root)
     trips = _load(spark, root).trips().select("taxi_type", "source_year", *EIGHT)
-    (
-        trips.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("taxi_type", "source_year")
-        .parquet(f"{out}/unified")
-    )
+    trips.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("taxi_type", "source_year").parquet(f"{out}/unified")
     schema = T.StructType(
         [T.StructField("taxi_type", T.StringType()), T.StructField("source_year", T.IntegerType())]
         + [T.StructField(n, t) for n, t in CANONICAL_EIGHT]
@@ -601,19 +596,22 @@ def unify_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def canonical_trip_store(spark: SparkSession, root: str) -> DataFrame:
-    """Write every trip to a fresh canonical store and return the store's rows."""
+    """All trips from the shared canonical store, which is written first if the trip tables have changed."""
     from tollgate.plans import store
 
-    path = fresh_dir(spark, "canonical_trip_store")
-    store.write_store(_load(spark, root).trips(), path)
-    return store.read_store(spark, path)
+    return store.read_store(spark, store.shared_store(spark, root))
 
 
 def audit_run(spark: SparkSession, root: str) -> DataFrame:
-    """The whole audit into a fresh output folder; returns the summary record."""
+    """The whole audit; returns the summary record.
+
+    Results go to one lasting folder for each state of the input tables: a
+    rerun over unchanged tables writes them again from the same imputed month.
+    """
     from tollgate.plans.audit import run_audit
 
-    return run_audit(spark, root, fresh_dir(spark, "audit_run"))
+    inputs = ("yellow_trips", "green_trips", "taxi_zones", "trip_files", "weather_responses")
+    return run_audit(spark, root, lasting_dir(spark, "audit_run", table_version(spark, [table_path(root, name) for name in inputs])))
 
 
 # Streams ------------------------------------------------------------------
@@ -667,7 +665,6 @@ def stream_watermarked_daily_trips(spark: SparkSession, root: str) -> DataFrame:
 def stream_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Late records per delivered file, each table streamed in delivery order."""
     from tollgate.sources.schemas import TIME_PREFIX
-    from tollgate.sources.tables import table_path
     from tollgate.streaming.lateness import read_late_counts, track_late_arrivals
 
     run = fresh_dir(spark, "stream_late_arrivals")

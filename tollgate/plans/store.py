@@ -12,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tollgate.config import DEFAULT_CONFIG
+from tollgate.session import lasting_dir, table_version
 from tollgate.sources.schemas import CANONICAL
+from tollgate.sources.tables import TripTables, table_path
 
 PARTITIONS = ["source_year", "taxi_type", "source_file"]
 STORE_COLUMNS = [f.name for f in CANONICAL.fields]
@@ -33,6 +36,26 @@ def write_store(trips: DataFrame, path: str) -> None:
     )
 
 
+def finished(spark: SparkSession, path: str) -> bool:
+    """Whether a whole store was written to ``path`` to its end."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
+
+
+def shared_store(spark: SparkSession, root: str) -> str:
+    """The path of the store that holds all trips of a tables folder, for every job that reads them.
+
+    It is written when first asked for and again once the trip tables change.
+    What a stopped write has left is written anew.
+    """
+    version = table_version(spark, [table_path(root, f"{fleet}_trips") for fleet in DEFAULT_CONFIG.fleets])
+    path = lasting_dir(spark, "trip_store", version)
+    if not finished(spark, path):
+        trips = TripTables.load(spark, root).trips().select(*STORE_COLUMNS)
+        trips.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*PARTITIONS).parquet(path)
+    return path
+
+
 def read_store(spark: SparkSession, path: str) -> DataFrame:
     """The store's rows with the canonical schema (partition columns included)."""
     return spark.read.schema(CANONICAL).option("basePath", path).parquet(path).select(*STORE_COLUMNS)

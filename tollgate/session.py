@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -31,6 +32,21 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/tollgate/{label}/{uuid.uuid4().hex}"
 
 
+def table_version(spark: SparkSession, paths: list[str]) -> str:
+    """A short text that stays the same as long as the files at these paths do: their names, sizes and times."""
+    files = []
+    for path in map(spark._jvm.org.apache.hadoop.fs.Path, paths):
+        fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        found = fs.listStatus(path) if fs.exists(path) else []
+        files += [f"{f.getPath()} {f.getLen()} {f.getModificationTime()}" for f in found]
+    return hashlib.md5("\n".join(sorted(files)).encode()).hexdigest()
+
+
+def lasting_dir(spark: SparkSession, label: str, key: str) -> str:
+    """The folder under the shared work folder that holds the outputs of one job for one key, run after run."""
+    return f"{checkpoint_root(spark)}/tollgate/{label}/{hashlib.md5(key.encode()).hexdigest()}"
+
+
 # Session settings for large inputs (hundreds of terabytes on a large cluster).
 # Scans: 256 MiB splits keep a task's decoded batch well inside executor memory
 # while keeping the task count near input / 256 MiB.  Shuffles: the audit's

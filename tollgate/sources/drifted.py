@@ -57,7 +57,8 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _open(path: str):
+def file_system(path: str):
+    """The pyarrow file system of a path or URI, and the path within it."""
     import pyarrow.fs as pafs
 
     if path.startswith("file:"):
@@ -72,7 +73,7 @@ def _footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         sigs = []
         for path in batch["path"]:
-            fs, p = _open(path)
+            fs, p = file_system(path)
             with fs.open_input_file(p) as f:
                 schema = pq.read_schema(f)
             sigs.append(";".join(f"{fld.name}:{fld.type}" for fld in schema))
@@ -127,7 +128,11 @@ def canonical_from_file_scan(df: DataFrame) -> DataFrame:
 
 
 def read_drifted(spark: SparkSession, root: str) -> DataFrame:
-    """All trip files under ``root`` in canonical form, whatever their drift."""
+    """All trip files under ``root`` in canonical form, whatever their drift.
+
+    The session keeps reading nanosecond times as integers from then on, since
+    Spark looks at that setting again when the rows are read.
+    """
     spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
     sigs = footer_signatures(list_files(spark, root))
     groups: dict[str, list[str]] = {}
