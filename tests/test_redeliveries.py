@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from tests.helpers import same_bag, spark_rows
 from tollgate.functions.timefn import ntz
 from tollgate.operators import ghost
 from tollgate.plans import jobs, restatement, sketches, store
+from tollgate.plans.refresh import refresh_audit
+from tollgate.sources.results import read_csv
 from tollgate.sources.zones import toll_zone
 
 LAST = "2025/{0}/{0}_tripdata_2025-{1}.parquet"
@@ -47,6 +52,41 @@ def test_sketches_of_files_without_fares_or_routes(spark, tmp_out):
     assert [tuple(r) for r in sketches.yearly_figures(spark, tmp_out).collect()] == [("yellow", 2025, 2, 2, 0, None, None)]
 
 
+def results(spark, out):
+    """The text of all result files of an audit."""
+    names = ("ghost_trip_audit", "leakage_analysis", "velocity_2024", "velocity_2025", "border_effect", "daily_trips_2025", "tips_economics", "elasticity", "impact_stats")
+    number = re.compile(r"-?\d+\.\d+(?:[eE]-?\d+)?")
+    rounded = lambda line: number.sub(lambda m: f"{float(m[0]):.6g}", line)
+    return {name: sorted(rounded(r.value) for r in spark.read.text(f"{out}/{name}").distinct().collect()) for name in names}
+
+
+def test_refreshed_audit_equals_one_from_scratch(spark, tmp_out):
+    t = jobs._load(spark, data_dir("sf0.001"))
+    zone, trips = toll_zone(t.zones), t.trips()
+    late, corrected = LAST.format("yellow", "11"), LAST.format("yellow", "01")
+    is_file = lambda name: F.col("source_file") == name
+    # Made up: the correction keeps short trips only, none of which is flagged.
+    january = trips.where(is_file(corrected) & (F.col("trip_distance").between(1, 2)) & (F.col("fare") < 20)).where("dropoff_time > pickup_time + INTERVAL 5 MINUTES")
+    refresh_audit(trips.where(~is_file(late)), t.weather, zone, f"{tmp_out}/a")
+    for delivered in (january, trips.where(is_file(late)), january):
+        refresh_audit(delivered, t.weather, zone, f"{tmp_out}/a")
+    refresh_audit(trips.where(~is_file(corrected)).unionByName(january), t.weather, zone, f"{tmp_out}/b")
+    assert results(spark, f"{tmp_out}/a") == results(spark, f"{tmp_out}/b")
+
+
+def test_first_refresh_equals_the_queries(spark, tmp_out):
+    root = data_dir("sf0.01")
+    t = jobs._load(spark, root)
+    zone = toll_zone(t.zones)
+    assert spark_rows(refresh_audit(t.trips(), t.weather, zone, tmp_out)) == spark_rows(jobs.impact_summary(spark, root))
+    for name, query in (("ghost_trip_audit", jobs.ghost_audit), ("leakage_analysis", jobs.top_leakage), ("border_effect", jobs.border_effect),
+                        ("daily_trips_2025", jobs.daily_trips), ("tips_economics", jobs.monthly_tips)):
+        want = query(spark, root)
+        assert same_bag(spark_rows(read_csv(spark, f"{tmp_out}/{name}", want.schema)), spark_rows(want))[0], name
+    grid = jobs.velocity_grid(spark, root).where("year = 2024").drop("year")
+    assert same_bag(spark_rows(read_csv(spark, f"{tmp_out}/velocity_2024", grid.schema)), spark_rows(grid))[0]
+
+
 def test_year_is_restated_once_per_delivery(spark, tmp_out):
     t = jobs._load(spark, data_dir("sf0.001"))
     zone = toll_zone(t.zones)

@@ -51,3 +51,33 @@ def test_imputed_rows_are_shifted_source_rows(spark):
             assert abs(k / n - p) <= 4 / math.sqrt(n)
     again = jobs.impute_month(spark, root)
     assert again.exceptAll(imputed).count() == 0 and imputed.exceptAll(again).count() == 0
+
+
+def test_moments_equal_those_of_many_draws(spark):
+    """Exact mean and deviation against the sums over all ways to keep a few source rows."""
+    import datetime as dt
+    import itertools
+
+    at = lambda year: dt.datetime(year, 12, 3, 4)
+    rows = [("yellow", y, f"{y}/yellow/yellow_tripdata_{y}-12.parquet", at(y), at(y), x) for y, x in ((2023, 1.0), (2023, 4.0), (2024, 2.5), (2024, 0.0))]
+    rows += [("green", 2024, "2024/green/green_tripdata_2024-12.parquet", at(2024), at(2024), 9.0), ("yellow", 2024, "2024/yellow/yellow_tripdata_2024-11.parquet", at(2024), at(2024), 7.0)]
+    trips = spark.createDataFrame(rows, "taxi_type string, source_year int, source_file string, pickup_time timestamp_ntz, dropoff_time timestamp_ntz, fare double")
+    moved = F.when(F.year("pickup_time") == 2025, F.col("fare"))
+    got, = sampling.imputed_moments(trips, lambda t: t, {"fares": moved}).collect()
+    kept = [(0.3, 1.0), (0.3, 4.0), (0.7, 2.5), (0.7, 0.0)]
+    draws = [(math.prod(p if k else 1 - p for k, (p, _) in zip(keep, kept)), sum(x for k, (_, x) in zip(keep, kept) if k)) for keep in itertools.product((0, 1), repeat=4)]
+    mean = sum(p * x for p, x in draws)
+    assert got.taxi_type == "yellow" and math.isclose(got.imputed_mean, mean)
+    assert math.isclose(got.imputed_sd, math.sqrt(sum(p * (x - mean) ** 2 for p, x in draws)))
+
+
+def test_uncertainty_of_trip_counts(spark):
+    root = data_dir("sf0.01")
+    rows = {(r.taxi_type, r.figure): r for r in jobs.imputation_uncertainty(spark, root).collect()}
+    assert len(rows) == 6
+    trips = jobs._load(spark, root).trips()
+    for fleet in ("yellow", "green"):
+        sources = trips.where((F.col("taxi_type") == fleet) & F.col("source_file").rlike("202[34]-12")).count()
+        r = rows[fleet, "trips"]
+        assert math.isclose(r.imputed_sd, math.sqrt(0.21 * sources))
+        assert r.delivered == trips.where((F.col("taxi_type") == fleet) & (F.col("source_year") == 2025)).count()

@@ -48,11 +48,19 @@ def leakage_by_origin(trips: DataFrame, zone: ZoneSet, config: AuditConfig = DEF
 
     Zero, NULL and negative surcharges do not comply.
     """
-    t = entering_after_toll(trips, zone, config)
-    agg = t.groupBy("pickup_loc").agg(
+    return leakage_rates(origin_counts(entering_after_toll(trips, zone, config)), config)
+
+
+def origin_counts(entering: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Trips per origin and how many of them paid, further split by the columns in ``by``."""
+    return entering.groupBy(*by, "pickup_loc").agg(
         F.count(F.lit(1)).alias("total_trips"),
         F.count_if(F.col("congestion_surcharge") > 0).alias("compliant_trips"),
     )
+
+
+def leakage_rates(agg: DataFrame, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The rates of origins with more than the minimum trips."""
     agg = agg.filter(F.col("total_trips") > config.leakage_min_trips)
     rate = F.col("compliant_trips").cast("double") / F.col("total_trips").cast("double")
     return agg.withColumn("compliance_rate", rate).withColumn(
@@ -217,6 +225,12 @@ def border_effect(trips: DataFrame, config: AuditConfig = DEFAULT_CONFIG) -> Dat
         F.count_if(F.col("source_year") == b).alias(f"count_{b}"),
         F.count_if(F.col("source_year") == t).alias(f"count_{t}"),
     )
+    return border_change(agg, config)
+
+
+def border_change(agg: DataFrame, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Both years' dropoffs per location with their difference and percent change."""
+    b, t = config.baseline_year, config.toll_year
     diff = F.col(f"count_{t}") - F.col(f"count_{b}")
     return agg.select(
         "location_id",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import Optional
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollgate.config import DEFAULT_CONFIG, AuditConfig
@@ -33,18 +33,9 @@ def impact_summary(
     """
     b, ty = config.baseline_year, config.toll_year
     t = impact.tag_zone(trips.filter(F.col("source_year").isin(b, ty)), zone)
-    year = F.col("source_year")
-    in_quarter = F.col("do_in") & impact.quarter_window(year, F.col("dropoff_time"), config)
-    touches_after = (year == ty) & impact.after_toll(config) & (F.col("pu_in") | F.col("do_in"))
-    parts = [
-        F.sum(F.when(touches_after, F.col("congestion_surcharge"))).alias("_rev"),
-        F.count_if(in_quarter & (year == b)).alias("_q_base"),
-        F.count_if(in_quarter & (year == ty)).alias("_q_toll"),
-    ]
+    parts = _zone_figures(config)
     if log is None:
-        t = ghost.with_metrics(t)
-        flagged = (year == ty) & (ghost.fraud_flag(config) != ghost.OK)
-        per_vendor = t.groupBy("vendor_id").agg(*parts, F.count_if(flagged).alias("ghost_count"))
+        per_vendor = ghost.with_metrics(t).groupBy("vendor_id").agg(*parts, F.count_if(_flagged(config)).alias("ghost_count"))
     else:
         counted = t.groupBy("vendor_id").agg(*parts, F.lit(0).cast("bigint").alias("ghost_count"))
         logged = ghost.vendor_counts(log).select(
@@ -56,7 +47,35 @@ def impact_summary(
             F.sum("_q_toll").cast("bigint").alias("_q_toll"),
             F.sum("ghost_count").cast("bigint").alias("ghost_count"),
         )
-    per_vendor = per_vendor.checkpoint()
+    return summary_record(per_vendor.checkpoint(), config)
+
+
+def vendor_figures(trips: DataFrame, zone: ZoneSet, by: tuple[str, ...] = (), config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Each vendor's part of the summary's figures, further split by the columns in ``by``.
+
+    Parts of several files add up to those of all their trips.
+    """
+    t = ghost.with_metrics(impact.tag_zone(trips, zone))
+    return t.groupBy(*by, "vendor_id").agg(*_zone_figures(config), F.count_if(_flagged(config)).alias("ghost_count"))
+
+
+def _flagged(config: AuditConfig) -> Column:
+    return (F.col("source_year") == config.toll_year) & (ghost.fraud_flag(config) != ghost.OK)
+
+
+def _zone_figures(config: AuditConfig) -> list[Column]:
+    year = F.col("source_year")
+    in_quarter = F.col("do_in") & impact.quarter_window(year, F.col("dropoff_time"), config)
+    touches_after = (year == config.toll_year) & impact.after_toll(config) & (F.col("pu_in") | F.col("do_in"))
+    return [
+        F.sum(F.when(touches_after, F.col("congestion_surcharge"))).alias("_rev"),
+        F.count_if(in_quarter & (year == config.baseline_year)).alias("_q_base"),
+        F.count_if(in_quarter & (year == config.toll_year)).alias("_q_toll"),
+    ]
+
+
+def summary_record(per_vendor: DataFrame, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The summary record from each vendor's figures, one row per vendor."""
     totals = per_vendor.agg(
         F.coalesce(F.sum("_rev"), F.lit(0.0)).alias("revenue_2025"),
         F.coalesce(F.sum("_q_base"), F.lit(0)).cast("bigint").alias("q1_2024_vol"),

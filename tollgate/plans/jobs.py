@@ -573,6 +573,25 @@ def impute_month(spark: SparkSession, root: str) -> DataFrame:
     return read_imputed(spark, out, columns="from_year int").select(*sampling.IMPUTED_COLUMNS)
 
 
+def imputation_uncertainty(spark: SparkSession, root: str) -> DataFrame:
+    """How much of the toll year's figures rests on the imputed month, and how far its sampling moves them."""
+    from tollgate.operators import sampling
+
+    t = _load(spark, root)
+    fleets = [(f, not sampling.target_delivered(t.files, f)) for f in C.fleets]
+    paid = impact.after_toll() & (F.col("pu_in") | F.col("do_in"))
+    shares = {"trips": F.lit(1.0), "revenue": F.when(paid, F.col("congestion_surcharge")).otherwise(0.0), "ghosts": (ghost.fraud_flag() != ghost.OK).cast("int")}
+    zone = _zone(t)
+    judge = lambda trips: ghost.with_metrics(impact.tag_zone(trips, zone))
+    delivered = judge(t.trips(years=TOLL_YEAR)).groupBy("taxi_type").agg(*[F.sum(x).cast("double").alias(name) for name, x in shares.items()])
+    rows = spark.createDataFrame(fleets, "taxi_type string, missing boolean").join(delivered, "taxi_type", "left").na.fill(0.0)
+    rows = rows.select("taxi_type", "missing", F.inline(F.array(*[F.struct(F.lit(name).alias("figure"), F.col(name).alias("delivered")) for name in shares])))
+    added = sampling.imputed_moments(t.trips(), judge, shares)
+    rows = rows.join(added.withColumn("missing", F.lit(True)), ["taxi_type", "figure", "missing"], "left").na.fill(0.0)
+    share = F.try_divide("imputed_mean", F.col("delivered") + F.col("imputed_mean"))
+    return rows.select("taxi_type", "figure", "delivered", "imputed_mean", "imputed_sd", share.alias("imputed_share"))
+
+
 def unify_files(spark: SparkSession, root: str) -> DataFrame:
     """Write one unified canonical table per fleet and filing year; return them read back.
 
