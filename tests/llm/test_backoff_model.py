@@ -19,26 +19,42 @@ def tokens(text):
     return [*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")), None]
 
 
-@pytest.mark.parametrize("block_bytes", [700, 4 << 20])
-def test_scores_match_a_plain_model(spark, block_bytes):
+def plain_score(text, counts, root, order):
+    """Log10 probability by the recursive formula; an end stands before every text."""
+
+    def chance(word, before):
+        if not before:
+            return root(word)
+        shorter = chance(word, before[1:])
+        return (counts[*before, word] + STRENGTH * shorter) / (counts[before] + STRENGTH) if counts[before] else shorter
+
+    read = (None, *tokens(text))
+    return sum(math.log10(chance(read[i], read[max(0, i - order + 1) : i])) for i in range(1, len(read)))
+
+
+@pytest.mark.parametrize("block_bytes, order", [(700, 2), (700, 4), (4 << 20, 1), (4 << 20, 3)])
+def test_scores_match_a_plain_model(spark, block_bytes, order):
     rnd = random.Random(8)
     texts = [None, "", " ", "É é A a", "new words only"] + [" ".join(rnd.choices(["the", "The", "of", "a", "cat", f"w{i}"], k=rnd.randrange(30))) for i in range(80)]
     docs = [(i, t, i % 5 != 1, "own") for i, t in enumerate(texts)]
-    one, two = Counter(), Counter()
+    one, counts = Counter(), Counter()
     for _, t, trained, _ in docs:
         if trained:
             one.update(tokens(t))
-            two.update(zip([None, *tokens(t)], tokens(t)))
+            read = (None, *tokens(t))
+            counts.update(read[i : i + k] for k in range(2, order + 1) for i in range(len(read) - k + 1))
+    counts.update({(w,): c for w, c in one.items()})
     n, v = one.total(), len(one)
     root = lambda w: (one[w] + 0.5) / (n + 0.5 * (v + 1))
-    df = spark.createDataFrame(docs, "id int, text string, trained boolean, score string").repartition(3)
-    rows = score_texts(df, "trained", strength=STRENGTH, block_bytes=block_bytes).collect()
+    df = spark.createDataFrame(docs, "id int, text string, trained boolean, _block string").repartition(3)
+    rows = score_texts(df, "trained", order=order, strength=STRENGTH, block_bytes=block_bytes).collect()
     assert len(rows) == len(docs)
     for r in rows:
         t = tokens(texts[r.id])
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(t), sum(one[w] > 0 for w in t), n)
         assert r.base_score == pytest.approx(sum(math.log10(root(w)) for w in t))
-        assert r.score == pytest.approx(sum(math.log10((two[h, w] + STRENGTH * root(w)) / (one[h] + STRENGTH)) for h, w in zip([None, *t], t)))
+        assert r.score == pytest.approx(plain_score(texts[r.id], counts, root, order))
+        assert r._block == "own"
     untrained = score_texts(df.limit(3).withColumn("trained", F.lit(False)), "trained").collect()
     assert all(r.n_known == r.train_tokens == 0 for r in untrained)
     assert score_texts(df.limit(0), "trained").count() == 0

@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
-from tollgate.llm.repeated_spans import remove_repeated_spans
+from tollgate.llm.repeated_spans import block_bounds, remove_repeated_spans
 
 
 def expected(docs):
@@ -33,14 +34,24 @@ def test_removal_matches_a_plain_search(spark, block_bytes):
         parts = [p for _ in range(rnd.randrange(4)) for p in (say(rnd.randrange(15)), rnd.choice(shared))]
         docs.append((i, rnd.choice([" ", "\n", "\t "]).join(w for p in parts for w in p)))
     rnd.shuffle(docs)
-    df = spark.createDataFrame([(*d, "own") for d in docs], "doc_id long, text string, n_words string").repartition(4)
+    df = spark.createDataFrame([(*d, "own") for d in docs], "doc_id long, text string, _block string").repartition(4)
     rows = remove_repeated_spans(df, block_bytes=block_bytes).collect()
     assert len(rows) == len(docs)
     want = expected(docs)
     for r in rows:
         assert (r.n_words, r.n_removed, r.kept_text) == want[r.doc_id]
+        assert r._block == "own"
         assert sum(s.end - s.start for s in r.removed_spans) == r.n_removed
 
 
 def test_no_documents(spark):
     assert remove_repeated_spans(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_blocks_have_similar_sizes(spark):
+    """Also where a coarse part holds many blocks, and ids are anything but even."""
+    rnd = random.Random(2)
+    sizes = {int(rnd.random() ** 9 * 10**12) + i: rnd.randrange(1, 100) for i in range(5000)}
+    bounds = block_bounds(spark.createDataFrame(list(sizes.items()), "key long, size long"), 100, ranges=7)
+    found = np.bincount(np.searchsorted(bounds, list(sizes), "right"), list(sizes.values()))
+    assert 90 <= len(found) <= 110 and found.max() < 1.5 * sum(sizes.values()) / 100

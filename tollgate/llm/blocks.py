@@ -7,6 +7,11 @@ the order in which that block's keys came.  The block derives its keys anew
 and reads the answer beside them.  So a key that is everywhere in the corpus
 travels once for each block, however many documents hold it, and no task holds
 more than a block or a bucket.
+
+Blocks times buckets would grow with the square of the corpus.  So both get
+larger once their messages would stand for less than a kilobyte of text each:
+from then on messages grow as the corpus does, and a task's memory with its
+square root.
 """
 
 from __future__ import annotations
@@ -18,19 +23,27 @@ import numpy as np
 import pyarrow as pa
 
 
-def bucket_bits(total_bytes: int, bucket_bytes: int = 16 << 20) -> int:
-    """How many of a key's highest bits name its bucket, for a corpus of so many bytes of text."""
-    return max(0, math.ceil(math.log2(max(1, total_bytes) / bucket_bytes)))
+def layout(total_bytes: int, block_bytes: int, bucket_bytes: int = 16 << 20, message_bytes: int = 1 << 10) -> tuple[int, int]:
+    """How many blocks a corpus of so many bytes of text has, and how many of a key's highest bits name its bucket."""
+    growth = math.sqrt(max(1.0, total_bytes * message_bytes / (block_bytes * bucket_bytes)))
+    blocks = max(1, math.ceil(total_bytes / (block_bytes * growth)))
+    return blocks, max(0, math.ceil(math.log2(max(1, total_bytes) / (bucket_bytes * growth))))
+
 
+def pack(values: np.ndarray, width: int | None = None) -> bytes:
+    """Numbers as bytes, all first bytes first: sorted keys and small counts then compress well in a shuffle.
 
-def pack(values: np.ndarray) -> bytes:
-    """Numbers as bytes, all first bytes first: sorted keys and small counts then compress well in a shuffle."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
+    Only the ``width`` lowest bytes of each number are kept, if given.
+    """
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize)[:, :width].T).tobytes()
 
 
-def unpack(data: bytes, kind: type) -> np.ndarray:
+def unpack(data: bytes, kind: type, width: int | None = None) -> np.ndarray:
     size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+    planes = np.frombuffer(data, np.uint8).reshape(width or size, -1)
+    whole = np.zeros((planes.shape[1], size), np.uint8)
+    whole[:, : len(planes)] = planes.T
+    return whole.view(kind).ravel()
 
 
 def by_bucket(keys: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:

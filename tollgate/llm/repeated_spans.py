@@ -8,18 +8,16 @@ intervals.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tollgate.llm import wordhash as wh
-from tollgate.llm.blocks import bucket_bits, by_bucket, column, pack, unpack
+from tollgate.llm.blocks import by_bucket, column, layout, pack, unpack
 from tollgate.llm.histogram import find_splitters, part_of
-from tollgate.llm.tables import read, saved, with_columns
+from tollgate.llm.tables import read, saved, unused_name, with_columns
 
 REMOVED = T.StructType([
     T.StructField("n_words", T.LongType()),
@@ -37,6 +35,24 @@ def _windows(table: pa.Table, text: str, window: int) -> tuple[wh.Words, np.ndar
     return words, at, hashes[at]
 
 
+def block_bounds(sizes: DataFrame, blocks: int, ranges: int = 4096) -> np.ndarray:
+    """Where to cut a table of (key long, size long) into about so many blocks of similar size, in order of the keys.
+
+    Keys don't repeat.  Only the bounds of ``ranges`` coarse parts are searched
+    for; tasks then number the blocks inside each part by the size so far.  The
+    driver gets eight bytes for each block.
+    """
+    total = sizes.agg(F.sum("size")).first()[0] or 0
+    coarse = find_splitters(sizes, min(blocks, ranges), tolerance=0.2).bounds
+    part = Window.partitionBy("part")
+    own = F.greatest(F.lit(1), F.round(F.col("whole") * blocks / max(1, total)))
+    sized = sizes.withColumn("part", part_of("key", coarse)).select(
+        "key", "part", F.sum("size").over(part).alias("whole"), F.sum("size").over(part.orderBy("key")).alias("so_far")
+    )
+    first = sized.groupBy("part", F.floor(own * F.col("so_far") / (F.col("whole") + 1))).agg(F.min("key").alias("key"))
+    return np.sort(first.select("key").toArrow()["key"].to_numpy())[1:]
+
+
 def remove_repeated_spans(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", window: int = 13, block_bytes: int = 8 << 20) -> DataFrame:
     """Add what is left of each document without the passages of earlier documents.
 
@@ -47,28 +63,28 @@ def remove_repeated_spans(docs: DataFrame, *, doc_id: str = "doc_id", text: str
     whole where it repeats inside that document.
 
     ``doc_id`` is an integer.  Documents without an id come after all others;
-    rows that share an id never count as earlier than one another.  Null and
-    empty texts have no words; texts under 13 words lose nothing.  A task
-    holds one block of documents, so ``block_bytes`` and the longest text
-    bound its memory.
+    rows that share an id never count as earlier than one another, and stay in
+    one block.  Null and empty texts have no words; texts under 13 words lose
+    nothing.  A task holds one block of documents, so the size of a block, the
+    longest text and the texts of one id bound its memory.
     """
     order = F.coalesce(F.col(doc_id).cast("long"), F.lit((1 << 63) - 1))
-    keys = saved(docs.select(order.alias("key"), F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("size")), "document-sizes")
-    total = keys.agg(F.sum("size")).first()[0] or 0
-    cut = find_splitters(keys, max(1, math.ceil(total / block_bytes)), tolerance=0.2)
-    bits = bucket_bits(total)
-    blocks = docs.withColumn("_order", order).withColumn("_block", part_of("_order", cut.bounds))
+    sizes = docs.groupBy(order.alias("key")).agg(F.sum(F.coalesce(F.octet_length(text), F.lit(0)).cast("long")).alias("size"))
+    sizes = saved(sizes, "document-sizes")
+    n_blocks, bits = layout(sizes.agg(F.sum("size")).first()[0] or 0, block_bytes)
+    rank, own = unused_name(docs, "_order"), unused_name(docs, "_block")
+    blocks = docs.withColumn(rank, order).withColumn(own, part_of(rank, block_bounds(sizes, n_blocks)))
     schema = with_columns(docs.schema, REMOVED)
 
     def ask(table: pa.Table) -> pa.Table:
-        block = table.column("_block")[0].as_py()
+        block = table.column(own)[0].as_py()
         hashes = np.unique(_windows(table, text, window)[2])
         rows = [(bucket, block, pack(hashes[part])) for bucket, part in by_bucket(hashes, bits)]
-        return pa.table([pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.int64(), pa.binary()))], ["bucket", "_block", "hashes"])
+        return pa.table([pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.int64(), pa.binary()))], ["bucket", "block", "hashes"])
 
     def answer(table: pa.Table) -> pa.Table:
         """For each block, which of its hashes an earlier block has too."""
-        table = table.sort_by("_block")
+        table = table.sort_by("block")
         hashes = [unpack(x, np.uint64) for x in column(table, "hashes")]
         every = np.concatenate(hashes)
         sort = np.argsort(every, kind="stable")
@@ -76,13 +92,13 @@ def remove_repeated_spans(docs: DataFrame, *, doc_id: str = "doc_id", text: str
         seen[sort[1:]] = every[sort[1:]] == every[sort[:-1]]
         parts = np.split(seen, np.cumsum([len(h) for h in hashes])[:-1])
         some = [k for k, part in enumerate(parts) if part.any()]
-        rows = table.select(["_block", "bucket"]).take(pa.array(some, pa.int64()))
+        rows = table.select(["block", "bucket"]).take(pa.array(some, pa.int64()))
         return rows.append_column("seen", pa.array([np.packbits(parts[k]).tobytes() for k in some], pa.binary()))
 
     def finish(table: pa.Table, answers: pa.Table) -> pa.Table:
         if not table.num_rows:
             return _result(table, [], schema)
-        table = table.sort_by("_order")
+        table = table.sort_by(rank)
         words, at, hashes = _windows(table, text, window)
         known, first, which = np.unique(hashes, return_index=True, return_inverse=True)
         seen = np.zeros(len(known), bool)
@@ -90,7 +106,7 @@ def remove_repeated_spans(docs: DataFrame, *, doc_id: str = "doc_id", text: str
         for bucket, part in by_bucket(known, bits):
             if bucket in answered:
                 seen[part] = np.unpackbits(np.frombuffer(answered[bucket], np.uint8), count=part.stop - part.start)
-        ids = table.column("_order").to_numpy()
+        ids = table.column(rank).to_numpy()
         repeated = seen[which] | (ids[words.rows[at]] > ids[words.rows[at[first]]][which])
         change = np.zeros(len(words.hashes) + 1, np.int64)
         np.add.at(change, at[repeated], 1)
@@ -100,19 +116,19 @@ def remove_repeated_spans(docs: DataFrame, *, doc_id: str = "doc_id", text: str
         ends = np.cumsum(words.counts()).tolist()
         any_gone = np.bincount(words.rows[gone], minlength=table.num_rows)
         for row, (body, start, end, removed) in enumerate(zip(column(table, text), [0, *ends], ends, any_gone.tolist())):
-            own = (body or "").encode().split()
+            left = (body or "").encode().split()
             spans = []
             if removed:
                 edges = np.flatnonzero(np.diff(np.concatenate([[False], gone[start:end], [False]]).astype(np.int8))).tolist()
                 spans = list(zip(edges[::2], edges[1::2]))
-                own = [w for a, b in zip([0, *edges[1::2]], [*edges[::2], end - start]) for w in own[a:b]]
-            rows.append((end - start, removed, [{"start": a, "end": b} for a, b in spans], b" ".join(own).decode()))
+                left = [w for a, b in zip([0, *edges[1::2]], [*edges[::2], end - start]) for w in left[a:b]]
+            rows.append((end - start, removed, [{"start": a, "end": b} for a, b in spans], b" ".join(left).decode()))
         return _result(table, rows, schema)
 
     # Both uses of the blocks have the same columns, so Spark shuffles the texts once.
-    asked = blocks.groupBy("_block").applyInArrow(ask, "bucket long, _block long, hashes binary")
-    answers = asked.groupBy("bucket").applyInArrow(answer, "_block long, bucket long, seen binary")
-    return blocks.groupBy("_block").cogroup(answers.groupBy("_block")).applyInArrow(finish, schema)
+    asked = blocks.groupBy(own).applyInArrow(ask, "bucket long, block long, hashes binary")
+    answers = asked.groupBy("bucket").applyInArrow(answer, "block long, bucket long, seen binary")
+    return blocks.groupBy(own).cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
 
 
 def _result(table: pa.Table, rows: list[tuple], schema: T.StructType) -> pa.Table:
