@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tollgate.llm import wordhash as wh
-from tollgate.llm.blocks import by_bucket, column, layout, pack, unpack
+from tollgate.llm.blocks import by_bucket, column, layout, pack, pack_sorted, unpack, unpack_sorted
 from tollgate.llm.tables import read, unused_name, with_columns
 
 SCORES = T.StructType([
@@ -34,7 +34,7 @@ SCORES = T.StructType([
     T.StructField("score", T.DoubleType()),
 ])
 _END = np.uint64(0xE0F)
-_GRAM_BYTES = 5  # of the hash of two or more words that are compared inside a bucket
+_WORD_BYTES, _RUN_BYTES = 6, 5  # of the hashes of single and of several tokens that are compared inside a bucket
 _FLUSH = 1 << 20  # different words that a task collects before it passes them on
 
 
@@ -85,15 +85,19 @@ def _tokens(texts: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes, np.cumsum(counts), _END), counts + 1
 
 
+def _width(length: int) -> int:
+    return _WORD_BYTES if length == 1 else _RUN_BYTES
+
+
 def _runs(tokens: np.ndarray, counts: np.ndarray, order: int, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For runs of 1, 2, ... tokens: where they end, and their hashes; a run may begin with the end before its text."""
-    yield np.arange(len(tokens)), tokens
+    unused = [np.uint64((1 << max(0, 64 - 8 * _width(n) - bits)) - 1) for n in range(order + 1)]
+    yield np.arange(len(tokens)), tokens & ~unused[1]
     place = np.arange(len(tokens)) - np.repeat(np.cumsum(counts) - counts, counts)
     history = np.concatenate([[_END], tokens])
-    unused = np.uint64((1 << max(0, 64 - 8 * _GRAM_BYTES - bits)) - 1)
     for n in range(2, order + 1):
         at = np.flatnonzero(place >= n - 2)
-        yield at, wh.window_hashes(history, n)[at - (n - 2)] & ~unused
+        yield at, wh.window_hashes(history, n)[at - (n - 2)] & ~unused[n]
 
 
 def _training_size(docs: DataFrame, text: str, trained: str, bits: int) -> tuple[int, int]:
@@ -101,7 +105,7 @@ def _training_size(docs: DataFrame, text: str, trained: str, bits: int) -> tuple
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found() -> pa.RecordBatch:
-            rows = [(b, pack(known[at]), total if k == 0 else 0) for k, (b, at) in enumerate(by_bucket(known, bits))]
+            rows = [(b, pack_sorted(known[at]), total if k == 0 else 0) for k, (b, at) in enumerate(by_bucket(known, bits))]
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.binary(), pa.int64()))], ["bucket", "hashes", "tokens"])
 
         known, total = np.zeros(0, np.uint64), 0
@@ -116,7 +120,7 @@ def _training_size(docs: DataFrame, text: str, trained: str, bits: int) -> tuple
             yield found()
 
     def count(table: pa.Table) -> pa.Table:
-        known = np.unique(np.concatenate([unpack(x, np.uint64) for x in column(table, "hashes")]))
+        known = np.unique(np.concatenate([unpack_sorted(x, np.uint64) for x in column(table, "hashes")]))
         return pa.table({"tokens": [sum(column(table, "tokens"))], "words": [len(known)]})
 
     found = docs.where(trained).select(text).mapInArrow(distinct, "bucket long, hashes binary, tokens long")
@@ -136,9 +140,9 @@ def score_texts(docs: DataFrame, trained: str, *, text: str = "text", order: int
 
     Null and empty texts consist of their end.  Where nothing is trained, every
     token is unknown.  Rows that repeat count each.  A task holds one block of
-    documents and its share of the automaton.  Single tokens are told apart by
-    64 bits, longer n-grams by 40 bits inside their bucket: about one unseen
-    n-gram in 100,000 is taken for a seen one, however large the corpus.
+    documents and its share of the automaton.  Inside a bucket, single tokens
+    are told apart by 48 bits and longer n-grams by 40: about one unseen n-gram
+    in 100,000 is taken for a seen one, and next to no token.
     """
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     n_blocks, bits = layout(total, block_bytes)
@@ -152,9 +156,6 @@ def score_texts(docs: DataFrame, trained: str, *, text: str = "text", order: int
         for bucket, at in by_bucket(known, bits):
             yield bucket * order + length - 1, at
 
-    def width(bucket: int) -> int:
-        return _GRAM_BYTES if bucket % order else 8
-
     def ask(table: pa.Table) -> pa.Table:
         tokens, counts = _tokens(table.column(text))
         learned = np.repeat(table.column(trained).fill_null(False).to_numpy().astype(bool), counts)
@@ -163,14 +164,14 @@ def score_texts(docs: DataFrame, trained: str, *, text: str = "text", order: int
         for length, (ends, hashes) in enumerate(_runs(tokens, counts, order, bits), 1):
             known, which = np.unique(hashes, return_inverse=True)
             seen = np.bincount(which[learned[ends]], minlength=len(known)).astype(np.uint32)
-            sent = known if length == 1 else known << np.uint64(bits) >> np.uint64(64 - 8 * _GRAM_BYTES)
-            rows += [(bucket, block, pack(sent[at], width(bucket)), pack(seen[at])) for bucket, at in messages(known, length)]
+            sent = known << np.uint64(bits) >> np.uint64(64 - 8 * _width(length))
+            rows += [(bucket, block, pack_sorted(sent[at], _width(length)), pack(seen[at])) for bucket, at in messages(known, length)]
         return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary(), pa.binary()))], ["bucket", "block", "hashes", "seen"])
 
     def answer(table: pa.Table) -> pa.Table:
         """For each block, how often the training documents have each of its runs."""
-        size = width(table.column("bucket")[0].as_py())
-        hashes = [unpack(x, np.uint64, size) for x in column(table, "hashes")]
+        size = _width(table.column("bucket")[0].as_py() % order + 1)
+        hashes = [unpack_sorted(x, np.uint64, size) for x in column(table, "hashes")]
         every, seen = np.concatenate(hashes), np.concatenate([unpack(x, np.uint32) for x in column(table, "seen")])
         sort = np.argsort(every, kind="stable")
         starts = np.flatnonzero(np.concatenate([[True], every[sort[1:]] != every[sort[:-1]]]))

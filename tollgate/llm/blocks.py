@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 
 
 def layout(total_bytes: int, block_bytes: int, bucket_bytes: int = 16 << 20, message_bytes: int = 1 << 10) -> tuple[int, int]:
@@ -31,21 +32,31 @@ def layout(total_bytes: int, block_bytes: int, bucket_bytes: int = 16 << 20, mes
 
 
 def pack(values: np.ndarray, width: int | None = None) -> bytes:
-    """Numbers as bytes, all first bytes first: sorted keys and small counts then compress well in a shuffle.
+    """Numbers as compressed bytes, all first bytes first, since these are alike.
 
     Only the ``width`` lowest bytes of each number are kept, if given.
     """
-    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize)[:, :width].T).tobytes()
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize)[:, :width].T)
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
 
 
 def unpack(data: bytes, kind: type, width: int | None = None) -> np.ndarray:
     size = np.dtype(kind).itemsize
-    planes = np.frombuffer(data, np.uint8).reshape(width or size, -1)
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(width or size, -1)
     whole = np.zeros((planes.shape[1], size), np.uint8)
     whole[:, : len(planes)] = planes.T
     return whole.view(kind).ravel()
 
 
+def pack_sorted(keys: np.ndarray, width: int | None = None) -> bytes:
+    """Ascending keys by their differences, whose highest bytes are mostly zero."""
+    return pack(np.diff(keys, prepend=keys.dtype.type(0)), width)
+
+
+def unpack_sorted(data: bytes, kind: type, width: int | None = None) -> np.ndarray:
+    return np.cumsum(unpack(data, kind, width), dtype=kind)
+
+
 def by_bucket(keys: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
     """The buckets of sorted keys, and where each one's keys are."""
     if not len(keys):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tollgate.llm import wordhash as wh
-from tollgate.llm.blocks import by_bucket, column, layout, pack, unpack
+from tollgate.llm.blocks import by_bucket, column, layout, pack_sorted, unpack_sorted
 from tollgate.llm.histogram import find_splitters, part_of
 from tollgate.llm.tables import read, saved, unused_name, with_columns
 
@@ -79,13 +79,13 @@ def remove_repeated_spans(docs: DataFrame, *, doc_id: str = "doc_id", text: str
     def ask(table: pa.Table) -> pa.Table:
         block = table.column(own)[0].as_py()
         hashes = np.unique(_windows(table, text, window)[2])
-        rows = [(bucket, block, pack(hashes[part])) for bucket, part in by_bucket(hashes, bits)]
+        rows = [(bucket, block, pack_sorted(hashes[part])) for bucket, part in by_bucket(hashes, bits)]
         return pa.table([pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.int64(), pa.binary()))], ["bucket", "block", "hashes"])
 
     def answer(table: pa.Table) -> pa.Table:
         """For each block, which of its hashes an earlier block has too."""
         table = table.sort_by("block")
-        hashes = [unpack(x, np.uint64) for x in column(table, "hashes")]
+        hashes = [unpack_sorted(x, np.uint64) for x in column(table, "hashes")]
         every = np.concatenate(hashes)
         sort = np.argsort(every, kind="stable")
         seen = np.zeros(len(every), bool)
