@@ -5,12 +5,13 @@ from __future__ import annotations
 import math
 import random
 import re
+import zlib
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tollgate.llm.backoff_model import score_texts
+from tollgate.llm.backoff_model import document_scores, score_texts
 
 STRENGTH = 5.0
 
@@ -58,3 +59,15 @@ def test_scores_match_a_plain_model(spark, block_bytes, order):
     untrained = score_texts(df.limit(3).withColumn("trained", F.lit(False)), "trained").collect()
     assert all(r.n_known == r.train_tokens == 0 for r in untrained)
     assert score_texts(df.limit(0), "trained").count() == 0
+
+
+def test_report_of_a_folder(spark, tmp_out):
+    docs = [(i, f"The w{i % 4} end" if i else None) for i in range(20)]
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{tmp_out}/documents.parquet")
+    held_out = {i: zlib.crc32(str(i).encode()) % 5 == 1 for i, _ in docs}
+    counts = Counter(w for i, t in docs if not held_out[i] for w in tokens(t))
+    n, v = counts.total(), len(counts)
+    for r in document_scores(spark, tmp_out).collect():
+        words = tokens(docs[r.doc_id][1])
+        assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (held_out[r.doc_id], len(words), sum(counts[w] > 0 for w in words), n)
+        assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 0.5) / (n + 0.5 * (v + 1))) for w in words))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
 import numpy as np
 import pytest
 
-from tollgate.llm.repeated_spans import block_bounds, remove_repeated_spans
+from tollgate.llm.repeated_spans import block_bounds, document_repeats, remove_repeated_spans
 
 
 def expected(docs):
@@ -55,3 +56,11 @@ def test_blocks_have_similar_sizes(spark):
     bounds = block_bounds(spark.createDataFrame(list(sizes.items()), "key long, size long"), 100, ranges=7)
     found = np.bincount(np.searchsorted(bounds, list(sizes), "right"), list(sizes.values()))
     assert 90 <= len(found) <= 110 and found.max() < 1.5 * sum(sizes.values()) / 100
+
+
+def test_report_of_a_folder(spark, tmp_out):
+    passage = " ".join(f"p{i}" for i in range(20))
+    docs = [(1, f"a {passage}"), (2, f"{passage}\nb"), (3, None), (4, "É  c")]
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{tmp_out}/documents.parquet")
+    rows = {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in document_repeats(spark, tmp_out).collect()}
+    assert rows == {i: (n, gone, hashlib.sha256(kept.encode()).hexdigest()) for i, (n, gone, kept) in expected(docs).items()}
