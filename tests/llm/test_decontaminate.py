@@ -49,12 +49,12 @@ def made_up():
     return docs + docs[5:8], items
 
 
-@pytest.mark.parametrize("block_bytes", [8 << 20, 900])
-def test_hits_match_a_plain_search(spark, block_bytes):
+@pytest.mark.parametrize("most_broadcast", [8 << 20, 900])
+def test_hits_match_a_plain_search(spark, most_broadcast):
     texts, items = made_up()
     docs = spark.createDataFrame([(i, t, "own") for i, t in enumerate(texts)], "id int, text string, n_hit string").repartition(3)
     bench = spark.createDataFrame(items, "item_id long, text string")
-    got = {r.id: r for r in mark_passages(docs, bench, block_bytes=block_bytes).collect()}
+    got = {r.id: r for r in mark_passages(docs, bench, most_broadcast=most_broadcast).collect()}
     for i, (n, hit, found) in enumerate(expected(texts, items)):
         assert (got[i].n_words, got[i].n_hit, got[i].item_ids) == (n, hit, found), texts[i]
         assert sum(s.end - s.start for s in got[i].hit_spans) == hit
@@ -67,6 +67,7 @@ def test_empty_tables_and_removal(spark):
     assert mark_passages(docs, none).agg(F.sum("n_hit")).first()[0] == 0
     assert mark_passages(docs.limit(0), none).count() == 0
     bench = spark.createDataFrame([(1, " ".join(f"A{i}" for i in range(5, 20)))], "item_id long, text string")
+    assert mark_passages(docs.limit(0), bench, most_broadcast=0).count() == 0
     left = remove_contaminated(docs, bench)
     assert left.columns == docs.columns
     assert sorted((r.doc_id, r.n_words) for r in left.collect()) == [(2, 6), (3, None)]

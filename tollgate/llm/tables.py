@@ -72,6 +72,20 @@ def map_texts(
     return df.mapInArrow(run, schema)
 
 
+def marked_places(places: DataFrame, bits: int) -> np.ndarray:
+    """Bytes of 2**bits places; the bit of every number in the column ``place`` is set, the lowest first."""
+    marks = places.groupBy(F.shiftright("place", 15).alias("part"))
+    marks = marks.agg(F.bitmap_construct_agg(F.col("place").bitwiseAND((1 << 15) - 1)).alias("bits")).toArrow()
+    found = np.zeros((1 << (bits - 15), 1 << 12), np.uint8)
+    for part, row in zip(marks["part"].to_pylist(), marks["bits"].to_pylist()):
+        found[part] = np.frombuffer(row, np.uint8)
+    return found.reshape(-1)
+
+
+def is_marked(marks: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return (marks[places >> 3] >> (places & 7)) & 1 > 0
+
+
 def perhaps_in(ids: DataFrame, column: str) -> Callable[[str], Column]:
     """A test for other tables: true for every id of this one, and for few others.
 
@@ -80,18 +94,12 @@ def perhaps_in(ids: DataFrame, column: str) -> Callable[[str], Column]:
     fewer rows it excludes.
     """
     place = lambda name: F.pmod(F.xxhash64(name), F.lit(1 << 26))
-    marks = ids.select(place(column).alias("place")).groupBy(F.shiftright("place", 15).alias("part"))
-    marks = marks.agg(F.bitmap_construct_agg(F.col("place").bitwiseAND((1 << 15) - 1)).alias("bits")).toArrow()
-    bits = np.zeros((1 << 11, 1 << 12), np.uint8)
-    for part, row in zip(marks["part"].to_pylist(), marks["bits"].to_pylist()):
-        bits[part] = np.frombuffer(row, np.uint8)
-    shared = ids.sparkSession.sparkContext.broadcast(bits.reshape(-1))
+    shared = ids.sparkSession.sparkContext.broadcast(marked_places(ids.select(place(column).alias("place")), 26))
 
     @F.pandas_udf("boolean")
     def marked(places):
         import pandas as pd
 
-        at = places.to_numpy()
-        return pd.Series((shared.value[at >> 3] >> (at & 7)) & 1 > 0)
+        return pd.Series(is_marked(shared.value, places.to_numpy()))
 
     return lambda name: marked(place(name))
