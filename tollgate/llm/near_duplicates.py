@@ -68,7 +68,7 @@ def dart_signatures(rows: np.ndarray, elements: np.ndarray, weights: np.ndarray,
         while (part := np.flatnonzero(weights > low)).size:
             high = max(1.0, 2 * low)
             row, weight = rows[part], weights[part]
-            state = wh.mix(elements[part] + np.uint64(int(high)) * _STEP)
+            state = wh.mix(elements[part] + np.array([high], np.uint64) * _STEP)
             time, until = np.zeros(len(part)), limit[row]
             while len(row):
                 state = wh.mix(state + _STEP)
@@ -200,6 +200,18 @@ def _pairs_by_rarest(texts: DataFrame, similarity: float, by_count: bool, sample
     return pairs.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
 
 
+def _join_groups(members: DataFrame, groups: DataFrame, most: float, how: str = "inner") -> DataFrame:
+    """Join members of band groups with a table (key, size, ...) that has each group once.
+
+    Groups of over ``most`` members go to all tasks, so that their members stay
+    where they are.  With ``most`` a thousandth of all members there are fewer
+    than a thousand such groups.
+    """
+    large = F.broadcast(groups.where(F.col("size") > most))
+    others = members.join(large.select("key"), "key", "left_anti")
+    return members.join(large, "key", how).unionByName(others.join(groups.where(F.col("size") <= most), "key", how))
+
+
 def near_duplicates(
     docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", similarity: float = 0.8, by_count: bool = False, bands: int = 20, width: int = 5
 ) -> DataFrame:
@@ -229,10 +241,11 @@ def near_duplicates(
     copies = saved(copies, "distinct-texts")
     members = copies.select("text_id", F.explode("keys").alias("key"))
     groups = members.groupBy("key").agg(F.count("*").alias("size"), F.min_by("text_id", F.xxhash64("text_id", "key")).alias("drawn")).where("size > 1")
-    members = saved(members.join(groups, "key"), "band-groups")
+    groups, most = saved(groups, "band-sizes"), copies.count() * bands / 1000
+    members = saved(_join_groups(members, groups, most), "band-groups")
     company = members.groupBy("text_id").agg(F.sum("size").alias("company"))
-    leaders = members.join(company, "text_id").groupBy("key").agg(F.max_by("text_id", F.struct("company", -F.col("text_id"))).alias("leader"))
-    led = members.join(leaders, "key").where("text_id != leader").select(F.col("text_id").alias("a"), F.col("leader").alias("b")).distinct()
+    leaders = members.join(company, "text_id").groupBy("key", "size").agg(F.max_by("text_id", F.struct("company", -F.col("text_id"))).alias("leader"))
+    led = _join_groups(members.drop("size"), saved(leaders, "band-leaders"), most).where("text_id != leader").select(F.col("text_id").alias("a"), F.col("leader").alias("b")).distinct()
     wanted = members.select(F.col("text_id").alias("id")).distinct()
     texts = saved(own.where(perhaps_in(wanted, "id")("id")).join(wanted, "id", "left_semi").dropDuplicates(["id"]), "compared-texts")
     links = _linked(led, texts, similarity, by_count)
@@ -249,9 +262,10 @@ def near_duplicates(
             labels = connected(links)
 
     grouped = members.where("size > 2").join(labels.withColumnRenamed("id", "text_id"), "text_id", "left")
-    grouped = grouped.select("key", F.col("text_id").alias("id"), F.coalesce("label", "text_id").alias("class"))
-    mixed = grouped.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
-    mixed = saved(grouped.join(mixed, "key", "left_semi").select("id", "class").distinct(), "texts-apart")
+    grouped = grouped.select("key", "size", F.col("text_id").alias("id"), F.coalesce("label", "text_id").alias("class"))
+    mixed = grouped.groupBy("key", "size").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
+    mixed = _join_groups(grouped.drop("size"), saved(mixed.select("key", "size"), "mixed-groups"), most, "left_semi")
+    mixed = saved(mixed.select("id", "class").distinct(), "texts-apart")
     if mixed.limit(1).count():
         compared = led.union(apart).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         rest = _pairs_by_rarest(texts.select("id", "text").join(mixed, "id"), similarity, by_count).join(compared, ["a", "b"], "left_anti")
