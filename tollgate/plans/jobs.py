@@ -493,18 +493,21 @@ def misfiled_trips(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_trips(spark: SparkSession, root: str) -> DataFrame:
-    """Write failing raw rows to ``quarantine`` and all others, unchanged, to ``valid``; count outcomes per file."""
+    """Write the raw rows once, split by outcome, and count per file what was written.
+
+    A fleet's folder ``reason=valid`` holds the good rows unchanged; its other
+    folders are the quarantine, each named for the rule that its rows fail.
+    """
     t = _load(spark, root)
     known = known_zones(t.zones)
     out = fresh_dir(spark, "validate_trips")
-    counts = None
-    for fleet in C.fleets:
-        checked = quality.validation_reason(t.raw(fleet), fleet, known)
-        checked.filter(F.col("reason") != "valid").write.mode("overwrite").parquet(f"{out}/quarantine/{fleet}")
-        checked.filter(F.col("reason") == "valid").drop("reason").write.mode("overwrite").parquet(f"{out}/valid/{fleet}")
-        c = quality.validation_counts(checked, fleet)
-        counts = c if counts is None else counts.unionByName(c)
-    return counts
+
+    def written(raw: DataFrame, fleet: str) -> DataFrame:
+        checked = quality.validation_reason(raw, fleet, known)
+        checked.write.partitionBy("reason").parquet(f"{out}/{fleet}")
+        return quality.validation_counts(spark.read.schema(checked.schema).parquet(f"{out}/{fleet}"), fleet)
+
+    return _per_fleet(t, written)
 
 
 def delivery_profile(spark: SparkSession, root: str) -> DataFrame:
