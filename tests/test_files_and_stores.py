@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from tollgate.operators import ghost
 from tollgate.plans import jobs, store
-from tollgate.sinks.files import write_csv, write_json_record, write_parquet_if_absent
+from tollgate.sinks.files import write_csv, write_json_record, write_parquet_if_absent, write_partitioned
 from tollgate.sources.drifted import read_drifted
 from tollgate.sources.results import read_csv, read_json_record
 from tollgate.sources.schemas import AUDIT_LOG, SUMMARY
@@ -170,3 +170,15 @@ def test_unfinished_shared_store_is_written_anew(spark):
     os.remove(marked)
     assert store.shared_store(spark, root) == path and os.path.exists(marked)
     assert store.read_store(spark, path).count() == jobs._load(spark, root).trips().count()
+
+
+def test_partitioned_write_keeps_all_rows_and_sorts_none(spark, tmp_out):
+    rows = spark.range(1000).selectExpr("id", "id % 7 AS part")
+    write_partitioned(rows, f"{tmp_out}/t", ["part"])
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plan = runs.apply(runs.size() - 1).physicalPlanDescription()
+    assert "InsertIntoHadoopFsRelationCommand" in plan and "Sort" not in plan
+    assert same(spark.read.parquet(f"{tmp_out}/t").selectExpr("id", "CAST(part AS long) AS part"), rows)
+    write_partitioned(rows.where("part = 3 AND id < 100"), f"{tmp_out}/t", ["part"], replace="dynamic")
+    assert spark.read.parquet(f"{tmp_out}/t").count() == rows.where("part != 3 OR id < 100").count()
