@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tollgate.config import DEFAULT_CONFIG
 from tollgate.session import lasting_dir, table_version
+from tollgate.sinks.files import write_partitioned
 from tollgate.sources.schemas import CANONICAL
 from tollgate.sources.tables import TripTables, table_path
 
@@ -51,8 +52,7 @@ def shared_store(spark: SparkSession, root: str) -> str:
     version = table_version(spark, [table_path(root, f"{fleet}_trips") for fleet in DEFAULT_CONFIG.fleets])
     path = lasting_dir(spark, "trip_store", version)
     if not finished(spark, path):
-        trips = TripTables.load(spark, root).trips().select(*STORE_COLUMNS)
-        trips.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*PARTITIONS).parquet(path)
+        write_partitioned(TripTables.load(spark, root).trips().select(*STORE_COLUMNS), path, PARTITIONS)
     return path
 
 
