@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tollgate.config import DEFAULT_CONFIG, AuditConfig
 from tollgate.operators import economics, ghost, impact, summary, velocity
 from tollgate.plans.audit import write_tables
-from tollgate.sinks.files import write_csv, write_json_record
+from tollgate.sinks.files import write_csv, write_json_record, write_partitioned
 from tollgate.sources.results import read_json_record
 from tollgate.sources.schemas import SUMMARY
 from tollgate.sources.zones import ZoneSet
@@ -54,7 +54,7 @@ def _replace_parts(parts: DataFrame, files: DataFrame, path: str) -> DataFrame:
     rows = files.join(parts.withColumn("filled", F.lit(True)), "source_file", "left")
     if "pickup_time" not in parts.columns:
         rows = rows.repartition("source_file")  # sums are few: one small file each
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_file").parquet(path)
+    write_partitioned(rows, path, ["source_file"], replace="dynamic")
     return parts.sparkSession.read.schema(rows.schema).parquet(path).where("filled").drop("filled")
 
 

@@ -28,13 +28,7 @@ def write_store(trips: DataFrame, path: str) -> None:
     No shuffle is added: raw rows arrive file by file, so each write task
     touches only the one or two file partitions of its input split.
     """
-    (
-        trips.select(*STORE_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITIONS)
-        .parquet(path)
-    )
+    write_partitioned(trips.select(*STORE_COLUMNS), path, PARTITIONS, replace="dynamic")
 
 
 def finished(spark: SparkSession, path: str) -> bool:
