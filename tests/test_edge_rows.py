@@ -210,3 +210,15 @@ def test_duplicate_report_counts_copies_exactly(spark):
     got = {r.source_file: (r.rows, r.distinct_rows, r.repeated_rows, r.max_copies)
            for r in quality.duplicate_report(raw.repartition(3), "yellow").collect()}
     assert got == {f1: (5, 3, 2, 2), f2: (41, 2, 39, 40)}
+
+
+def test_duplicate_report_is_worked_out_in_small_tasks(spark, monkeypatch):
+    from tests.conftest import data_dir
+    from tollgate.operators import quality
+    from tollgate.plans import jobs
+    from tollgate.session import SMALL_TASKS
+
+    seen, earlier, report = [], {key: spark.conf.get(key) for key in SMALL_TASKS}, quality.duplicate_report
+    monkeypatch.setattr(quality, "duplicate_report", lambda *given: seen.append({key: spark.conf.get(key) for key in SMALL_TASKS}) or report(*given))
+    jobs.duplicate_trip_report(spark, data_dir("sf0.001"))
+    assert seen == [SMALL_TASKS] * 2 and {key: spark.conf.get(key) for key in SMALL_TASKS} == earlier
