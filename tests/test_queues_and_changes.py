@@ -10,11 +10,14 @@ from collections import defaultdict, deque
 
 import numpy as np
 
+from tests.conftest import data_dir
 from tollgate.operators.effect import change_points, cheapest_runs, toll_effect
 from tollgate.operators.meters import vendor_bias
 from tollgate.operators.occupancy import peak_taxis
 from tollgate.operators.transfers import fastest_connections
 from tollgate.operators.waiting import idle_times
+from tollgate.plans import jobs
+from tollgate.session import SMALL_TASKS
 from tollgate.sources.zones import ZoneSet
 
 START = dt.datetime(2024, 12, 30)
@@ -155,3 +158,10 @@ def test_effect_by_hand(spark):
         assert math.isclose(r.volume_ratio, 0.5) and math.isclose(r.ci_low, 0.5 * math.exp(-1.96 * s)) and math.isclose(r.ci_high, 0.5 * math.exp(1.96 * s))
         assert math.isclose(r.speed_ratio, 1.2)
     assert got["green", 3].volume_ratio is None and got["green", 3].speed_ratio is None
+
+
+def test_waits_are_worked_out_in_small_tasks(spark, monkeypatch):
+    seen, earlier = [], {key: spark.conf.get(key) for key in SMALL_TASKS}
+    monkeypatch.setattr(jobs.waiting, "idle_times", lambda trips: seen.append({key: spark.conf.get(key) for key in SMALL_TASKS}) or trips.limit(1))
+    jobs.idle_time_by_zone(spark, data_dir("sf0.001"))
+    assert seen == [SMALL_TASKS] and {key: spark.conf.get(key) for key in SMALL_TASKS} == earlier
