@@ -7,9 +7,10 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 
-from tollgate.llm.pieces import Encoder, Vocabulary, decode_texts, default_vocabulary, encode_texts
+from tollgate.llm.pieces import Encoder, Vocabulary, decode_texts, default_vocabulary, encode_texts, id_parts
 
 
 def test_round_trip(spark):
@@ -21,6 +22,19 @@ def test_round_trip(spark):
     assert encode_texts(df.limit(0), vocabulary).count() == 0
 
 
+def test_ids_are_decoded_in_bounded_parts(spark):
+    ids = pa.array([[9], [1, 2, 3], None, [], [4] * 7, [5, 6], [7, 8], None], pa.list_(pa.int32())).slice(1)
+    parts = list(id_parts(ids, 4))
+    assert [len(p.flatten()) for p in parts] == [3, 7, 4]
+    assert pa.concat_arrays(parts).equals(ids)
+
+    vocabulary = default_vocabulary()
+    texts = ["a b " * 30_000 if i % 5 else None for i in range(50)]  # more ids than one part holds
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, text string").coalesce(1)
+    rows = decode_texts(encode_texts(df, vocabulary), vocabulary).select("id", "decoded").collect()
+    assert [r.decoded for r in sorted(rows)] == texts
+
+
 def test_unigram_model_finds_the_best_split():
     pieces = ["<unk>", "▁", "a", "b", "ab", "ba", "aba", "▁a", "bb"]
     scores = [0.0, -2.0, -3.0, -3.1, -4.2, -4.0, -6.5, -4.4, -6.0]

@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import os
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import ahocorasick
@@ -237,13 +238,25 @@ def decode_ids(ids: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     return pa.array([t if ok else None for t, ok in zip(texts, ids.is_valid().to_pylist())], pa.string())
 
 
+def id_parts(ids: pa.ListArray, most: int = 1 << 20) -> Iterator[pa.ListArray]:
+    """Consecutive parts of an array of lists with at most ``most`` ids each, or one row."""
+    offsets = ids.offsets.to_numpy()
+    at = 0
+    while at < len(ids):
+        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most, "right")) - 1)
+        yield ids.slice(at, to - at)
+        at = to
+
+
 def decode_texts(tokens: DataFrame, vocabulary: Vocabulary, name: str = "decoded") -> DataFrame:
     """Add the text that ``token_ids`` stand for."""
     shared = tokens.sparkSession.sparkContext.broadcast(vocabulary)
 
-    @F.pandas_udf("string")
-    def decode(ids):
-        return decode_ids(pa.array(ids, pa.list_(pa.int32())), shared.value).to_pandas()
+    @F.arrow_udf("string")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in batches:  # decoding takes many times the space of the ids, so it goes part by part
+            for part in id_parts(ids):
+                yield decode_ids(part, shared.value)
 
     return tokens.withColumn(name, decode("token_ids"))
 
