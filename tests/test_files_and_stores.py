@@ -91,6 +91,8 @@ def test_drifted_files_read_into_one_schema(spark, tmp_out):
     rows = sorted(read_drifted(spark, tmp_out).collect(), key=lambda r: r.congestion_surcharge)
     assert [(r.taxi_type, r.source_year, r.pickup_time, r.dropoff_time, r.pickup_loc, r.congestion_surcharge)
             for r in rows] == [("yellow", 2025, t1, t2, 4, 0.0), ("yellow", 2025, t1, t2, 4, 2.5)]
+    # No pattern is matched against each row's file path: that took most of the reading time.
+    assert "regexp" not in read_drifted(spark, tmp_out)._jdf.queryExecution().executedPlan().toString()
 
 
 def test_text_sink_writes_the_two_labelled_lines(spark):

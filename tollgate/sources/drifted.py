@@ -99,7 +99,8 @@ def canonical_from_file_scan(df: DataFrame) -> DataFrame:
 
     Files sit at ``.../{year}/{fleet}/{fleet}_tripdata_{year}-{MM}.parquet``.
     """
-    rel = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+/[^/]+)$", 1)
+    # Not by a pattern: trying one at every place of a long path takes longer than reading the row.
+    rel = F.substring_index(F.col("_metadata.file_path"), "/", -3)
     df = df.withColumn("_rel", rel).withColumn("_fleet", F.split(F.col("_rel"), "/")[1])
     cols = set(df.columns)
     exprs = [
